@@ -248,3 +248,25 @@ CURATED_COLUMNS = [
     "anomaly",
     "ingest_ts",
 ]
+
+
+def state_after(curated: DataFrame, state: DataFrame | None = None, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Each sensor's last known values after curated rows, given the state before them.
+
+    A curated row's measurements are already filled, so a sensor's latest row
+    holds its last known values; sensors without rows keep their earlier state.
+    """
+    key, time = profile.key, profile.time
+    measures = profile.measurement_names
+    rows = curated.select(
+        F.col(key), F.lit(1).alias(_KIND), F.col(time).cast("timestamp").alias("_t"),
+        *[F.col(m).alias(STATE_PREFIX + m) for m in measures],
+    )
+    if state is not None:
+        earlier = state.select(
+            F.col(key), F.lit(0).alias(_KIND), F.lit(None).cast("timestamp").alias("_t"),
+            *[F.col(STATE_PREFIX + m).cast(profile.dtype(m)).alias(STATE_PREFIX + m) for m in measures],
+        )
+        rows = rows.unionByName(earlier)
+    latest = F.max_by(F.struct(*[STATE_PREFIX + m for m in measures]), F.struct(_KIND, "_t"))
+    return rows.groupBy(key).agg(latest.alias("_v")).select(key, *[F.col(f"_v.{STATE_PREFIX}{m}").alias(STATE_PREFIX + m) for m in measures])

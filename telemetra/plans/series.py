@@ -8,7 +8,7 @@ step-by-step jobs expose each stage on its own.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from telemetra.operators import validation as V
 from telemetra.plans.readings import round_trip, validate_messages
 from telemetra.plans.store import CLEANED_TOPIC, RAW_TOPIC, read_table
 from telemetra.rules import DEFAULT_PROFILE
+from telemetra.session import new_run_dir
 from telemetra.sources.decode import decode_typed_with_envelope
 
 # The processing time the checked runs stamp; jobs in production use the run's start time.
@@ -43,6 +44,53 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
     return decode_typed_with_envelope(read_table(spark, root, CLEANED_TOPIC))
 
 
+def curate_in_slices(
+    typed: DataFrame,
+    folder: str,
+    slice_width: timedelta = timedelta(days=3),
+    clock=FIXED_CLOCK,
+    segment: str = "hour",
+) -> DataFrame:
+    """Curate a long history slice by slice in event time, with one pass's result.
+
+    Each slice is curated with the state the previous slice left (every
+    sensor's last values), written to ``folder``, and its new state written
+    beside it; the next slice reads that state back, which also cuts the
+    lineage between slices. Readings without an event time sort first, so
+    they belong to the first slice. Returns the union of the slices.
+    """
+    spark = typed.sparkSession
+    bounds = typed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    edges = []
+    if lo is not None:
+        edge = lo + slice_width
+        while edge <= hi:
+            edges.append(edge)
+            edge += slice_width
+    state = None
+    ts = F.col("timestamp")
+    for i in range(len(edges) + 1):
+        cond = F.lit(True)
+        if i > 0:
+            cond = cond & (ts >= F.lit(edges[i - 1]))
+        if i < len(edges):
+            cond = cond & ((ts < F.lit(edges[i])) | ts.isNull()) if i == 0 else cond & (ts < F.lit(edges[i]))
+        part = typed.filter(cond)
+        curated, _ = C.curate_readings(part, MESSAGE_ORDER, clock=clock, segment=segment, state=state)
+        out = f"{folder}/slices/slice={i}"
+        with_wall_clock_time(curated).write.mode("overwrite").parquet(out)
+        stored = spark.read.parquet(out)
+        C.state_after(stored, state).write.mode("overwrite").parquet(f"{folder}/state/slice={i}")
+        state = spark.read.schema(C.state_schema()).parquet(f"{folder}/state/slice={i}")
+    return spark.read.parquet(f"{folder}/slices").drop("slice").select(*C.CURATED_COLUMNS)
+
+
+def curate_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """The validated topic curated in three-day event-time slices, carrying values across slices."""
+    return curate_in_slices(_typed(spark, root), new_run_dir(spark, "curate-backfill"))
+
+
 def _deduped(spark: SparkSession, root: str) -> DataFrame:
     typed = _typed(spark, root).select("sensor_id", "timestamp", *MESSAGE_ORDER, *DEFAULT_PROFILE.measurement_names)
     return C.dedup_readings(typed, MESSAGE_ORDER)

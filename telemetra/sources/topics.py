@@ -4,9 +4,10 @@ A *file topic* is a folder of Parquet files with the envelope schema
 (``offset, partition, topic, key, value, timestamp``). Each file is one
 segment, so a stream over the folder can be rate limited with
 ``maxFilesPerTrigger`` exactly as a Kafka stream is with
-``maxOffsetsPerTrigger``. Outputs written by the jobs are file topics of
-``value`` messages (no key), plus the source message's position as
-provenance, the way Kafka headers would carry it.
+``maxOffsetsPerTrigger``. Outputs written by the jobs are file topics too:
+keyless envelopes whose position is that of the message they were made from
+(on Kafka that position travels in headers), so one job's output is the next
+job's source.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from telemetra.sources.envelope import ENVELOPE_SCHEMA
@@ -44,16 +44,6 @@ class TopicEndpoint:
         return TopicEndpoint("kafka", servers=servers, topic=topic, options=dict(options))
 
 
-# Messages written by the jobs: the payload, and the source message's position.
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("source_partition", T.IntegerType()),
-        T.StructField("source_offset", T.LongType()),
-    ]
-)
-
-
 def land_topic(messages: DataFrame, folder: str, segments: int) -> str:
     """Lay a topic snapshot down as a file topic of ``segments`` segment files.
 
@@ -102,41 +92,58 @@ def read_stream(
 
 
 def read_messages(spark: SparkSession, endpoint: TopicEndpoint) -> DataFrame:
-    """Read what a job published to a file topic, as a batch (committed messages only)."""
+    """Read what was published to a file topic, as a batch (committed messages only)."""
     if endpoint.kind != "files":
         raise ValueError("only file topics can be read back as a batch here")
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(endpoint.path)
+    names = [f.name for f in ENVELOPE_SCHEMA.fields]
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(endpoint.path).select(*names)
+
 
+def as_envelopes(values: DataFrame, topic: str) -> DataFrame:
+    """Shape ``value`` messages as keyless envelopes for a file topic.
 
-def as_output(values: DataFrame) -> DataFrame:
-    """Shape ``value`` (+ optional ``partition``/``offset`` provenance) as output messages."""
+    A message takes the position (``partition``, ``offset``) of the message it
+    was made from, when the frame has one, and the time it is written as its
+    broker time; so a file topic written by one job is a source for the next.
+    """
     cols = values.columns
     part = F.col("partition") if "partition" in cols else F.lit(None)
     off = F.col("offset") if "offset" in cols else F.lit(None)
     return values.select(
-        F.col("value").cast("string").alias("value"),
-        part.cast("int").alias("source_partition"),
-        off.cast("long").alias("source_offset"),
+        off.cast("long").alias("offset"),
+        part.cast("int").alias("partition"),
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.current_timestamp().alias("timestamp"),
     )
 
 
-def _kafka_frame(out: DataFrame) -> DataFrame:
-    # Keyless messages; the source position travels in headers.
-    headers = F.array(
-        F.struct(F.lit("source_partition").alias("key"), F.col("source_partition").cast("string").cast("binary").alias("value")),
-        F.struct(F.lit("source_offset").alias("key"), F.col("source_offset").cast("string").cast("binary").alias("value")),
-    )
-    return out.select(F.col("value"), headers.alias("headers"))
+def _kafka_frame(values: DataFrame) -> DataFrame:
+    # Keyless messages; the source position, when known, travels in headers.
+    cols = values.columns
+    if "partition" in cols and "offset" in cols:
+        headers = F.array(
+            F.struct(F.lit("source_partition").alias("key"), F.col("partition").cast("string").cast("binary").alias("value")),
+            F.struct(F.lit("source_offset").alias("key"), F.col("offset").cast("string").cast("binary").alias("value")),
+        )
+        return values.select(F.col("value").cast("string").alias("value"), headers.alias("headers"))
+    return values.select(F.col("value").cast("string").alias("value"))
+
+
+def _topic_name(endpoint: TopicEndpoint) -> str:
+    if endpoint.topic:
+        return endpoint.topic
+    return (endpoint.path or "").rstrip("/").rsplit("/", 1)[-1]
 
 
 def write_stream(values: DataFrame, endpoint: TopicEndpoint, checkpoint: str, name: str | None = None) -> DataStreamWriter:
     """Append-only, keyless topic sink with its own checkpoint location."""
-    out = as_output(values)
     if endpoint.kind == "files":
-        w = out.writeStream.format("parquet").option("path", endpoint.path)
+        w = as_envelopes(values, _topic_name(endpoint)).writeStream.format("parquet").option("path", endpoint.path)
     elif endpoint.kind == "kafka":
         w = (
-            _kafka_frame(out)
+            _kafka_frame(values)
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", endpoint.servers)
             .option("topic", endpoint.topic)
@@ -151,13 +158,22 @@ def write_stream(values: DataFrame, endpoint: TopicEndpoint, checkpoint: str, na
     return w
 
 
-def publish(values: DataFrame, endpoint: TopicEndpoint) -> None:
-    """Append a static frame of messages to a topic (keyless)."""
-    out = as_output(values)
+def publish(values: DataFrame, endpoint: TopicEndpoint, batch_id: int | None = None) -> None:
+    """Append a static frame of messages to a topic (keyless); messages already there stay.
+
+    With ``batch_id`` a file topic keeps the messages in that micro-batch's own
+    folder, replacing an earlier attempt of the same batch, so a re-run batch
+    publishes nothing twice. Kafka appends are at-least-once.
+    """
     if endpoint.kind == "files":
-        out.write.mode("append").parquet(endpoint.path)
+        envelopes = as_envelopes(values, _topic_name(endpoint))
+        if batch_id is None:
+            envelopes.write.mode("append").parquet(endpoint.path)
+        else:
+            envelopes.write.mode("overwrite").parquet(f"{endpoint.path.rstrip('/')}/batch_id={int(batch_id)}")
     elif endpoint.kind == "kafka":
-        w = _kafka_frame(out).write.format("kafka").option("kafka.bootstrap.servers", endpoint.servers).option("topic", endpoint.topic)
+        w = _kafka_frame(values).write.format("kafka").option("kafka.bootstrap.servers", endpoint.servers)
+        w = w.option("topic", endpoint.topic)
         for k, v in endpoint.options.items():
             w = w.option(k, v)
         w.save()
