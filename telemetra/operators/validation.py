@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.functions.barrier import computed_once
 from telemetra.functions.parsing import coerce_double, coerce_int, parse_iso_time
 from telemetra.rules import DEFAULT_PROFILE, DLQ_COLUMN, Profile
 
@@ -95,7 +96,7 @@ def validate(
     df = complete_schema(df, profile.fields)
     df = coerce_types(df, profile)
     df = parse_event_time(df, profile, time_parser)
-    return check_ranges(df, profile)
+    return computed_once(check_ranges(df, profile))
 
 
 def split_valid(validated: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.barrier import computed_once
 from telemetra.functions.parsing import parse_iso_time, parse_time_formats
 from telemetra.functions.wire import to_wire_json
 from telemetra.operators import validation as V
@@ -56,8 +57,10 @@ def round_trip(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     encoded = valid.select("partition", "offset", *keep, to_wire_json(*MESSAGE_MEMBERS).alias("value"))
     d = typed_payload(F.col("value"))
-    return encoded.select("partition", "offset", *keep, d.alias("_d")).select(
-        "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in TYPED_COLUMNS], *keep
+    return computed_once(
+        encoded.select("partition", "offset", *keep, d.alias("_d")).select(
+            "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in TYPED_COLUMNS], *keep
+        )
     )
 
 
@@ -67,7 +70,7 @@ def validate_typed_messages(messages: DataFrame) -> DataFrame:
     decoded = messages.select("partition", "offset", d.alias("_d")).select(
         "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in TYPED_PROFILE.fields]
     )
-    return V.check_ranges(decoded, TYPED_PROFILE)
+    return computed_once(V.check_ranges(decoded, TYPED_PROFILE))
 
 
 def encode_typed_valid(validated_typed: DataFrame) -> DataFrame:

@@ -95,6 +95,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table with its declared schema; the session is switched to UTC."""
+    """Read a stored table with its declared schema; the session is switched to UTC.
+
+    A table stored in fewer splits than the cluster has cores (a small table
+    in one file) is spread over the cores, so per-row parsing runs in
+    parallel; a large table's scan is already split far wider and is left as it is.
+    """
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.functions.barrier import computed_once
 from telemetra.functions.parsing import parse_iso_time
 from telemetra.rules import DEFAULT_PROFILE, Profile
 
@@ -48,12 +49,14 @@ def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
     """
     text = F.col("value").cast("string")
     d = decode_text_fields(text, profile.fields)
-    return messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias(profile.broker_time),
-        d.alias("_d"),
-    ).select("partition", "offset", profile.broker_time, *[F.col(f"_d.{f}").alias(f) for f in profile.fields])
+    return computed_once(
+        messages.select(
+            "partition",
+            "offset",
+            F.col("timestamp").alias(profile.broker_time),
+            d.alias("_d"),
+        ).select("partition", "offset", profile.broker_time, *[F.col(f"_d.{f}").alias(f) for f in profile.fields])
+    )
 
 
 def typed_payload(
@@ -116,8 +119,10 @@ def decode_typed(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     """
     d = typed_payload(F.col("value").cast("string"), profile)
     cols = [profile.key, profile.time, *profile.measurement_names, profile.broker_time]
-    return messages.select("partition", "offset", d.alias("_d")).select(
-        "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in cols]
+    return computed_once(
+        messages.select("partition", "offset", d.alias("_d")).select(
+            "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in cols]
+        )
     )
 
 
@@ -128,9 +133,11 @@ def decode_typed_with_envelope(messages: DataFrame, profile: Profile = DEFAULT_P
     """
     d = typed_payload(F.col("value").cast("string"), profile)
     cols = [profile.key, profile.time, *profile.measurement_names, profile.broker_time]
-    return messages.select(
-        "partition", "offset", F.col("timestamp").alias("envelope_ts"), d.alias("_d")
-    ).select("partition", "offset", "envelope_ts", *[F.col(f"_d.{c}").alias(c) for c in cols])
+    return computed_once(
+        messages.select("partition", "offset", F.col("timestamp").alias("envelope_ts"), d.alias("_d")).select(
+            "partition", "offset", "envelope_ts", *[F.col(f"_d.{c}").alias(c) for c in cols]
+        )
+    )
 
 
 __all__ = [
