@@ -137,20 +137,25 @@ def curate_series(
     w_run = Window.partitionBy(_SEG_KEY).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_seq = Window.partitionBy(_SEG_KEY).orderBy(time)
 
+    # One row per segment: the last value of each measurement in it (the last
+    # non-NULL one when filling), from a hash aggregate inside the partitions.
+    ordering = F.coalesce(F.unix_micros(F.col(time).cast("timestamp")), F.lit(-(2**63)))
+    last_in_segment = [
+        F.max_by(F.col(m), F.when(F.col(m).isNotNull(), ordering) if fill else ordering).alias(m) for m in measures
+    ]
+    summary = rows.groupBy(_SEG_KEY, key).agg(*last_in_segment).select(
+        F.col(key),
+        F.when(F.col(f"{_SEG_KEY}.s").isNull(), F.lit(1)).otherwise(F.lit(2)).alias(_KIND),
+        F.col(f"{_SEG_KEY}.s").alias("_s"),
+        F.col(_SEG_KEY),
+        *measures,
+    )
+
     local = {f"_f_{m}": (F.last(m, ignorenulls=True).over(w_run) if fill else F.col(m)) for m in measures}
     local[_ROW] = F.row_number().over(w_seq)
     rows = rows.withColumns(local)
     rows = rows.withColumns({f"_p_{m}": F.lag(f"_f_{m}").over(w_seq) for m in measures})
 
-    # One row per segment: its last row's values (filled values carry the last non-NULL one).
-    last_of_segment = F.max(F.struct(F.col(_ROW), *[F.col(f"_f_{m}").alias(m) for m in measures]))
-    summary = rows.groupBy(_SEG_KEY).agg(last_of_segment.alias("_last")).select(
-        F.col(f"{_SEG_KEY}.k").alias(key),
-        F.when(F.col(f"{_SEG_KEY}.s").isNull(), F.lit(1)).otherwise(F.lit(2)).alias(_KIND),
-        F.col(f"{_SEG_KEY}.s").alias("_s"),
-        F.col(_SEG_KEY),
-        *[F.col(f"_last.{m}").alias(m) for m in measures],
-    )
     if state is not None:
         seeded = state.select(
             F.col(key),
@@ -223,10 +228,10 @@ def curate_readings(
     seg = _segment_of(F.col(time), segment)
     keyed = readings.withColumn(_SEG_KEY, F.struct(F.col(key).alias("k"), seg.alias("s"))).repartition(_SEG_KEY)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], *[F.col(m) for m in measures])
-    deduped = keyed.groupBy(_SEG_KEY, key, time).agg(F.min(packed).alias("_s")).select(
-        _SEG_KEY, key, time, *[F.col(f"_s.{m}").alias(m) for m in measures]
-    )
+    # The survivor of each (sensor, event time) is the first by ``order``; this
+    # sort inside the segment partitions is the one the series windows reuse.
+    first = F.row_number().over(Window.partitionBy(_SEG_KEY, time).orderBy(*order_cols))
+    deduped = keyed.withColumn("_dup", first).filter(F.col("_dup") == 1).select(_SEG_KEY, key, time, *measures)
     series, new_state = curate_series(deduped, profile=profile, segment=segment, state=state)
     series = series.drop(_SEG_KEY)
     flagged = any_anomaly(jump_flags(series, profile), profile)

@@ -18,7 +18,7 @@ from telemetra.functions.wire import to_wire_json
 from telemetra.operators import validation as V
 from telemetra.plans.store import CLEANED_TOPIC, RAW_TOPIC, read_table
 from telemetra.rules import DLQ_COLUMN, TYPED_PROFILE
-from telemetra.sources.decode import decode_raw, decode_typed, typed_payload
+from telemetra.sources.decode import decode_raw, decode_typed, typed_fields
 from telemetra.sources.envelope import envelope_project
 
 VALIDATED_COLUMNS = [
@@ -56,19 +56,15 @@ def round_trip(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or []
     encoded = valid.select("partition", "offset", *keep, to_wire_json(*MESSAGE_MEMBERS).alias("value"))
-    d = typed_payload(F.col("value"))
-    return computed_once(
-        encoded.select("partition", "offset", *keep, d.alias("_d")).select(
-            "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in TYPED_COLUMNS], *keep
-        )
-    )
+    typed = typed_fields(encoded, F.col("value"), ["partition", "offset", *keep])
+    return typed.select("partition", "offset", *TYPED_COLUMNS, *keep)
 
 
 def validate_typed_messages(messages: DataFrame) -> DataFrame:
     """The older typed profile: typed decode, CO2 as a double, two fixed time patterns."""
-    d = typed_payload(F.col("value").cast("string"), TYPED_PROFILE, with_broker_time=False, time_parser=parse_time_formats)
-    decoded = messages.select("partition", "offset", d.alias("_d")).select(
-        "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in TYPED_PROFILE.fields]
+    decoded = typed_fields(
+        messages, F.col("value").cast("string"), ["partition", "offset"], TYPED_PROFILE,
+        with_broker_time=False, time_parser=parse_time_formats,
     )
     return computed_once(V.check_ranges(decoded, TYPED_PROFILE))
 

@@ -59,30 +59,41 @@ def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
     )
 
 
-def typed_payload(
+def _typed_schema(profile: Profile, with_broker_time: bool) -> T.StructType:
+    fields = [T.StructField(profile.key, T.IntegerType()), T.StructField(profile.time, T.StringType())]
+    fields += [T.StructField(m.name, m.dtype) for m in profile.measurements]
+    if with_broker_time:
+        fields.append(T.StructField(profile.broker_time, T.StringType()))
+    return T.StructType(fields)
+
+
+def typed_fields(
+    df: DataFrame,
     text: Column,
+    keep: list[str],
     profile: Profile = DEFAULT_PROFILE,
     with_broker_time: bool = True,
     time_parser: Callable[[Column], Column] | None = None,
-) -> Column:
-    """Typed struct of the reading's members.
+) -> DataFrame:
+    """Typed reading fields decoded from ``text``, with the ``keep`` columns in front.
 
     Key and integer measurements must be JSON integers within 32-bit range;
     double measurements any JSON number or the strings NaN, Infinity and
     -Infinity; times ISO-8601 text with optional fraction and zone (UTC when
-    none), as instants.
+    none), as instants. The payload is parsed once per message into one
+    column, and the fields are derived from that.
     """
-    fields = [T.StructField(profile.key, T.IntegerType()), T.StructField(profile.time, T.StringType())]
-    fields += [T.StructField(m.name, m.dtype) for m in profile.measurements]
-    if with_broker_time:
-        fields.append(T.StructField(profile.broker_time, T.StringType()))
-    d = F.when(_one_object(text), F.from_json(text, T.StructType(fields)))
+    schema = _typed_schema(profile, with_broker_time)
+    parsed = computed_once(
+        df.select(*keep, text.alias("_text"), F.when(_one_object(text), F.from_json(text, schema)).alias("_j"))
+    )
     parse_time = time_parser or iso_instant
-    cols = [d[profile.key].alias(profile.key), parse_time(d[profile.time]).alias(profile.time)]
-    cols += [_typed_measure(text, m.name, d[m.name], m.dtype).alias(m.name) for m in profile.measurements]
+    j = F.col("_j")
+    cols = [j[profile.key].alias(profile.key), parse_time(j[profile.time]).alias(profile.time)]
+    cols += [_typed_measure(F.col("_text"), m.name, j[m.name], m.dtype).alias(m.name) for m in profile.measurements]
     if with_broker_time:
-        cols.append(iso_instant(d[profile.broker_time]).alias(profile.broker_time))
-    return F.struct(*cols)
+        cols.append(iso_instant(j[profile.broker_time]).alias(profile.broker_time))
+    return computed_once(parsed.select(*keep, *cols))
 
 
 # A member accepted as an ISO-8601 instant: date, 'T', time, fraction, optional zone.
@@ -117,13 +128,7 @@ def decode_typed(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     Returns ``partition, offset, sensor_id, timestamp, temperature, humidity,
     co2, kafka_timestamp`` where the times are the instants in the payload.
     """
-    d = typed_payload(F.col("value").cast("string"), profile)
-    cols = [profile.key, profile.time, *profile.measurement_names, profile.broker_time]
-    return computed_once(
-        messages.select("partition", "offset", d.alias("_d")).select(
-            "partition", "offset", *[F.col(f"_d.{c}").alias(c) for c in cols]
-        )
-    )
+    return typed_fields(messages, F.col("value").cast("string"), ["partition", "offset"], profile)
 
 
 def decode_typed_with_envelope(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -131,13 +136,8 @@ def decode_typed_with_envelope(messages: DataFrame, profile: Profile = DEFAULT_P
 
     Curation uses the envelope time to choose among duplicates deterministically.
     """
-    d = typed_payload(F.col("value").cast("string"), profile)
-    cols = [profile.key, profile.time, *profile.measurement_names, profile.broker_time]
-    return computed_once(
-        messages.select("partition", "offset", F.col("timestamp").alias("envelope_ts"), d.alias("_d")).select(
-            "partition", "offset", "envelope_ts", *[F.col(f"_d.{c}").alias(c) for c in cols]
-        )
-    )
+    with_env = messages.withColumn("envelope_ts", F.col("timestamp"))
+    return typed_fields(with_env, F.col("value").cast("string"), ["partition", "offset", "envelope_ts"], profile)
 
 
 __all__ = [
@@ -148,5 +148,5 @@ __all__ = [
     "iso_instant",
     "parse_iso_time",
     "text_schema",
-    "typed_payload",
+    "typed_fields",
 ]

@@ -174,3 +174,26 @@ def test_ingest_time_defaults_to_one_value_per_run(spark):
     out = C.curate_readings(spark.createDataFrame(rows, SCHEMA), ["seq"])[0]
     assert out.select(F.countDistinct("ingest_ts")).first()[0] == 1
     assert out.filter(F.col("ingest_ts").isNull()).count() == 0
+
+
+def test_curation_without_broadcast_matches_brute_force(spark):
+    rng = random.Random(3)
+    rows = []
+    for seq in range(300):
+        sensor = rng.choice([1, 2, None])
+        t = None if rng.random() < 0.05 else T0 + dt.timedelta(seconds=rng.randrange(0, 3 * 3600, 11))
+        rows.append((sensor, t, None if rng.random() < 0.3 else float(rng.randrange(10, 30)), 50.0, 500 + seq, seq))
+    expected = brute_force(rows)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = curate(spark, rows, segment="minute")[0]
+        assert "BroadcastHashJoin" not in out._jdf.queryExecution().executedPlan().toString()
+        got = out.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert len(got) == len(expected)
+    for r in got:
+        vals, deltas = expected[(r["sensor_id"], r["timestamp"])]
+        assert [r["temperature"], r["humidity"], r["co2"]] == vals
+        assert r["temp_delta"] == deltas[0] or abs(r["temp_delta"] - deltas[0]) < 1e-9
