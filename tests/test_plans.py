@@ -31,9 +31,21 @@ def test_no_python_in_plans(spark, job):
 
 
 def test_validation_and_alerts_do_not_shuffle(spark):
+    from telemetra.operators import alerting, validation
+    from telemetra.plans.readings import encode_readings, validate_messages
+    from telemetra.sources.decode import decode_typed
+    from telemetra.sources.envelope import read_topic_snapshot
+
     root = data_root("sf0.001")
+    raw = read_topic_snapshot(spark, f"{root}/raw_messages.parquet")
+    cleaned = read_topic_snapshot(spark, f"{root}/cleaned_messages.parquet")
+    for df in (validate_messages(raw), encode_readings(validation.split_valid(validate_messages(raw))),
+               alerting.threshold_alerts(decode_typed(cleaned))):
+        assert "Exchange" not in plan_of(df)
+    # The table jobs only add a round-robin spread of single-split tables, never a keyed shuffle.
     for job in (readings.validate_readings_job, readings.encode_messages_job, alerts.threshold_alerts_job):
-        assert "Exchange" not in plan_of(job(spark, root))
+        plan = plan_of(job(spark, root))
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
 def test_validation_filters_reach_the_scan(spark):
