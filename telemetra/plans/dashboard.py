@@ -42,9 +42,19 @@ def latest_reading(curated: DataFrame, sensor: int) -> DataFrame:
 
 
 def latest_reading_per_sensor(curated: DataFrame) -> DataFrame:
-    """Every sensor's latest stored reading (a partial max per sensor, skew-safe)."""
+    """Every sensor's latest stored reading.
+
+    The latest time per sensor is a hash aggregate over two columns; only the
+    rows at that time are joined back (the per-sensor table is broadcast when
+    adaptive execution measures it small) and tie-broken among themselves, so
+    the full table is never sorted.
+    """
+    latest_time = curated.groupBy(F.col("sensor_id").alias("_sensor")).agg(F.max("timestamp").alias("_latest"))
+    at_latest = curated.join(
+        latest_time, F.col("sensor_id").eqNullSafe(F.col("_sensor")) & (F.col("timestamp") == F.col("_latest"))
+    ).select("sensor_id", "timestamp", "ingest_ts", "temperature", "humidity", "co2")
     latest = F.max(F.struct("timestamp", "ingest_ts", "temperature", "humidity", "co2"))
-    return curated.groupBy("sensor_id").agg(latest.alias("_l")).select(
+    return at_latest.groupBy("sensor_id").agg(latest.alias("_l")).select(
         "sensor_id", "_l.timestamp", "_l.temperature", "_l.humidity", "_l.co2"
     )
 

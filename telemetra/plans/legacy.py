@@ -55,16 +55,20 @@ def conform(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, Column]:
     return rows.select(*cols, any_misfit.alias("_misfit")), any_misfit
 
 
-def append_checked(rows: DataFrame, table_path: str, schema: T.StructType) -> int:
+def append_checked(rows: DataFrame, table_path: str, schema: T.StructType, staging: str) -> int:
     """Append ``rows`` to the table at ``table_path`` after checking them; returns the rows appended.
 
-    Raises ``AppendRejected`` (appending nothing) when any value does not fit its declared type.
+    The rows are converted once and staged in ``staging`` with a misfit flag;
+    the flag column alone is checked, and only then are the staged rows
+    appended. Raises ``AppendRejected`` (appending nothing) when any value
+    does not fit its declared type.
     """
     fitted, _ = conform(rows, schema)
-    bad = fitted.filter(F.col("_misfit")).limit(1).count()
-    if bad:
+    fitted.write.mode("errorifexists").parquet(staging)
+    staged = rows.sparkSession.read.parquet(staging)
+    if staged.filter(F.col("_misfit")).limit(1).count():
         raise AppendRejected(f"new rows do not fit the declared types of {table_path}")
-    new_rows = fitted.drop("_misfit")
+    new_rows = staged.drop("_misfit")
     new_rows.write.mode("append").parquet(table_path)
     return new_rows.count()
 
@@ -132,9 +136,10 @@ def scan_alert_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _append_job(spark: SparkSession, root: str, name: str, schema: T.StructType, new_rows: DataFrame) -> DataFrame:
-    folder = copy_table(spark, root, name, f"{new_run_dir(spark, 'append-' + name)}/{name}")
+    run = new_run_dir(spark, "append-" + name)
+    folder = copy_table(spark, root, name, f"{run}/{name}")
     try:
-        append_checked(new_rows, folder, schema)
+        append_checked(new_rows, folder, schema, f"{run}/staged")
     except AppendRejected:
         pass
     return spark.read.schema(schema).parquet(folder)

@@ -47,36 +47,43 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
 def curate_in_slices(
     typed: DataFrame,
     folder: str,
-    slice_width: timedelta = timedelta(days=3),
+    slice_days: int = 3,
     clock=FIXED_CLOCK,
     segment: str = "hour",
 ) -> DataFrame:
     """Curate a long history slice by slice in event time, with one pass's result.
 
-    Each slice is curated with the state the previous slice left (every
-    sensor's last values), written to ``folder``, and its new state written
-    beside it; the next slice reads that state back, which also cuts the
-    lineage between slices. Readings without an event time sort first, so
-    they belong to the first slice. Returns the union of the slices.
+    The readings are decoded once into a table partitioned by event day under
+    ``folder``; each slice (``slice_days`` consecutive days) then reads only
+    its own partitions. Every slice is curated with the state the previous
+    slice wrote (each sensor's last values) and written out; the next slice
+    reads that state back, which also cuts the lineage between slices.
+    Readings without an event time sort first, so they belong to the first
+    slice. Returns the union of the slices.
     """
     spark = typed.sparkSession
-    bounds = typed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    staged_path = f"{folder}/readings"
+    typed.withColumn("event_day", F.to_date("timestamp")).write.partitionBy("event_day").mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    bounds = staged.agg(F.min("event_day").alias("lo"), F.max("event_day").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    edges = []
+    starts = []
     if lo is not None:
-        edge = lo + slice_width
-        while edge <= hi:
-            edges.append(edge)
-            edge += slice_width
+        day = lo
+        while day <= hi:
+            starts.append(day)
+            day += timedelta(days=slice_days)
+    starts = starts or [None]
     state = None
-    ts = F.col("timestamp")
-    for i in range(len(edges) + 1):
-        cond = F.lit(True)
-        if i > 0:
-            cond = cond & (ts >= F.lit(edges[i - 1]))
-        if i < len(edges):
-            cond = cond & ((ts < F.lit(edges[i])) | ts.isNull()) if i == 0 else cond & (ts < F.lit(edges[i]))
-        part = typed.filter(cond)
+    for i, first_day in enumerate(starts):
+        day = F.col("event_day")
+        if first_day is None:
+            cond = day.isNull()
+        else:
+            cond = (day >= F.lit(first_day)) & (day < F.lit(first_day + timedelta(days=slice_days)))
+            if i == 0:
+                cond = cond | day.isNull()
+        part = staged.filter(cond).drop("event_day")
         curated, _ = C.curate_readings(part, MESSAGE_ORDER, clock=clock, segment=segment, state=state)
         out = f"{folder}/slices/slice={i}"
         with_wall_clock_time(curated).write.mode("overwrite").parquet(out)
