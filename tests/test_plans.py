@@ -55,14 +55,15 @@ def test_validation_filters_reach_the_scan(spark):
 
 
 def test_curation_shuffles_the_readings_once(spark):
-    df = series.curate_readings_job(spark, data_root("sf0.001"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
+        df = series.curate_readings_job(spark, data_root("sf0.001"))
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Readings are exchanged once by segment; the small per-segment summary is exchanged by sensor and back.
-    big = [line for line in plan.split("\n") if "Exchange hashpartitioning(_seg_key" in line]
-    assert len(big) >= 1
-    scans = plan.count("FileScan parquet")
-    assert scans >= 1
+    # The readings are exchanged once by segment; the summary branch reuses that exchange.
+    lines = plan.split("\n")
+    assert sum("Exchange hashpartitioning(_seg_key" in ln and "ReusedExchange" not in ln for ln in lines) == 1
+    assert "ReusedExchange" in plan
+    # Deduplication is a window inside the segment partitions, not a sort-based aggregate.
+    assert "SortAggregate" not in plan
