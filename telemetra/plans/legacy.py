@@ -1,7 +1,7 @@
 """The older database tables: raw readings, per-window averages and alerts.
 
 Scans read a whole table in parallel with its declared schema (Parquet here;
-``telemetra.streaming.sinks.read_jdbc_table`` splits a JDBC table by ranges of
+``telemetra.sources.jdbc.read_jdbc_table`` splits a JDBC table by ranges of
 a column). Appends are bulk and checked: new rows are converted to the
 table's declared types and, if any non-NULL value does not fit, nothing is
 appended and the table stays as it was.

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import alerting as A
-from telemetra.operators import curation as C
 from telemetra.operators import validation as V
 from telemetra.plans import publishing as P
 from telemetra.plans.readings import encode_readings, encode_typed_valid, round_trip, validate_messages, validate_typed_messages
-from telemetra.plans.series import FIXED_CLOCK, MESSAGE_ORDER, curate_messages
+from telemetra.plans.series import FIXED_CLOCK, curate_messages
 from telemetra.plans.store import CLEANED_TOPIC, RAW_TOPIC, read_table
 from telemetra.session import new_run_dir
 from telemetra.sources.decode import decode_typed, decode_typed_with_envelope
