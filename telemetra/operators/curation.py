@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.functions.timecols import utc_wall_clock
 from telemetra.rules import ANOMALY_COLUMN, DEFAULT_PROFILE, INGEST_COLUMN, Profile
 
 _SEG_KEY = "_seg_key"
@@ -100,7 +101,7 @@ def any_anomaly(flags: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFra
 def ingest_stamp(clock: datetime | str | None = None) -> Column:
     """The run's processing time as a UTC wall-clock value: ``clock``, or the query's start time."""
     if clock is None:
-        return F.current_timestamp().cast("timestamp_ntz")
+        return utc_wall_clock(F.current_timestamp())
     return F.lit(clock).cast("timestamp_ntz")
 
 

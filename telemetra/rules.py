@@ -8,7 +8,7 @@ operators serve any keyed sensor series.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -63,7 +63,6 @@ class Profile:
     thresholds: tuple[Threshold, ...] = ()
     jumps: tuple[Jump, ...] = ()
     delta_digits: int = 2
-    extra: dict = field(default_factory=dict)
 
     @property
     def fields(self) -> list[str]:
@@ -127,7 +126,7 @@ TYPED_PROFILE = Profile(
     jumps=_JUMPS,
 )
 
-# Reasons an anomaly flag column is named after, in the order they are combined.
+# Names of the columns the operators add.
 ANOMALY_COLUMN = "anomaly"
 INGEST_COLUMN = "ingest_ts"
 DLQ_COLUMN = "dlq_reason"

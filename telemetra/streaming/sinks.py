@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.functions.timecols import utc_wall_clock
 from telemetra.sources.jdbc import JdbcConfig, JdbcTable, read_jdbc_table
 
 __all__ = ["BATCH_COLUMN", "BatchTable", "JdbcConfig", "JdbcTable", "read_jdbc_table", "with_wall_clock"]
@@ -56,4 +57,4 @@ class BatchTable:
 
 def with_wall_clock(batch: DataFrame, *names: str) -> DataFrame:
     """Instants as UTC wall-clock values, for tables that store times without a zone."""
-    return batch.withColumns({n: F.col(n).cast("timestamp_ntz") for n in names})
+    return batch.withColumns({n: utc_wall_clock(F.col(n)) for n in names})
