@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -50,3 +50,24 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Write ``rows`` as Parquet to ``path`` unless a complete write is already there.
+
+    A complete write carries Spark's ``_SUCCESS`` marker; then nothing is
+    written (the rows are the same, since a micro-batch is replayed from the
+    same offsets). Only an incomplete leftover of an earlier attempt at this
+    same folder is replaced. Returns whether the rows were written.
+    """
+    if path_exists(rows.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    rows.write.mode("overwrite").parquet(path)
+    return True

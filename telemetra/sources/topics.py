@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from telemetra.session import write_once
 from telemetra.sources.envelope import ENVELOPE_SCHEMA
 
 
@@ -162,15 +163,15 @@ def publish(values: DataFrame, endpoint: TopicEndpoint, batch_id: int | None = N
     """Append a static frame of messages to a topic (keyless); messages already there stay.
 
     With ``batch_id`` a file topic keeps the messages in that micro-batch's own
-    folder, replacing an earlier attempt of the same batch, so a re-run batch
-    publishes nothing twice. Kafka appends are at-least-once.
+    folder, written once, so a re-run batch publishes nothing twice. Kafka
+    appends are at-least-once.
     """
     if endpoint.kind == "files":
         envelopes = as_envelopes(values, _topic_name(endpoint))
         if batch_id is None:
             envelopes.write.mode("append").parquet(endpoint.path)
         else:
-            envelopes.write.mode("overwrite").parquet(f"{endpoint.path.rstrip('/')}/batch_id={int(batch_id)}")
+            write_once(envelopes, f"{endpoint.path.rstrip('/')}/batch_id={int(batch_id)}")
     elif endpoint.kind == "kafka":
         w = _kafka_frame(values).write.format("kafka").option("kafka.bootstrap.servers", endpoint.servers)
         w = w.option("topic", endpoint.topic)

@@ -34,7 +34,7 @@ from telemetra.operators import validation as V
 from telemetra.plans.alerts import encode_alerts
 from telemetra.plans.readings import encode_readings, encode_typed_valid, validate_messages, validate_typed_messages
 from telemetra.plans.series import MESSAGE_ORDER, with_wall_clock_time
-from telemetra.session import use_utc
+from telemetra.session import use_utc, write_once
 from telemetra.sources.decode import decode_typed, decode_typed_with_envelope
 from telemetra.sources.topics import TopicEndpoint, publish, read_stream, start, write_stream
 from telemetra.streaming.sinks import BatchTable
@@ -180,8 +180,7 @@ class CurationSink:
         table.write(with_wall_clock_time(curated), batch_id)
         stored = table.read_batch(spark, batch_id)
         if self.state_path is not None:
-            new_state = C.state_after(stored, state)
-            new_state.write.mode("overwrite").parquet(f"{self.state_path}/batch_id={batch_id}")
+            write_once(C.state_after(stored, state), f"{self.state_path}/batch_id={batch_id}")
         messages = stored.select(F.to_json(F.struct(*CURATED_MESSAGE_MEMBERS), WIRE_OPTIONS).alias("value"))
         publish(messages, self.metrics, batch_id)
 

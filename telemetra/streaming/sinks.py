@@ -1,9 +1,9 @@
 """Micro-batch table sinks for ``foreachBatch``.
 
 ``BatchTable`` writes each micro-batch into its own folder, named by the batch
-number, replacing what a previous attempt of the same batch left there. A
-micro-batch delivered again after a failure therefore adds no rows: the sink
-is idempotent, and with the stream's checkpoint the table holds every
+number, once: a micro-batch delivered again after a failure finds its folder
+complete and adds no rows (an incomplete leftover of a failed attempt at the
+same batch is replaced). With the stream's checkpoint the table holds every
 micro-batch exactly once. Reading the table gives the union of all batches.
 
 ``JdbcTable`` (from ``telemetra.sources.jdbc``) appends each micro-batch to
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetra.functions.timecols import utc_wall_clock
+from telemetra.session import write_once
 from telemetra.sources.jdbc import JdbcConfig, JdbcTable, read_jdbc_table
 
-__all__ = ["BATCH_COLUMN", "BatchTable", "JdbcConfig", "JdbcTable", "read_jdbc_table", "with_wall_clock"]
+__all__ = ["BATCH_COLUMN", "BatchTable", "JdbcConfig", "JdbcTable", "read_jdbc_table", "with_wall_clock", "write_once"]
 
 BATCH_COLUMN = "batch_id"
 
@@ -37,9 +38,10 @@ class BatchTable:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int) -> bool:
+        """Write the batch unless it is already stored completely; returns whether it wrote."""
         rows = batch.select(*self.columns) if self.columns else batch
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        return write_once(rows, self.batch_path(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write(batch, batch_id)
