@@ -17,6 +17,7 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A decimal number with optional sign, fraction and exponent, or NaN / Infinity.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL_TEXT = r"(?i)^[+-]?(nan|infinity)$"
+_NAN_TEXT = r"(?i)^[+-]?nan$"
 # A complete ISO date and time at the start of the text.
 ISO_PREFIX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 # The whole accepted form: optional fraction of up to 6 digits and optional zone.
@@ -47,7 +48,9 @@ def coerce_double(c: Column) -> Column:
     Units, commas and words (``"21.5 °C"``, ``"21,5"``, ``"n/a"``) give NULL.
     """
     t = _trimmed(c)
-    return F.when(t.rlike(_DECIMAL_TEXT) | t.rlike(_SPECIAL_TEXT), t.try_cast("double"))
+    return F.when(t.rlike(_NAN_TEXT), F.lit(float("nan"))).when(
+        t.rlike(_DECIMAL_TEXT) | t.rlike(_SPECIAL_TEXT), t.try_cast("double")
+    )
 
 
 def parse_iso_time(c: Column) -> Column:

@@ -64,17 +64,16 @@ def dedup_readings(
 ) -> DataFrame:
     """One row per key (sensor, event time by default); NULL keys form groups too.
 
-    The survivor is the row that is least by ``order`` (e.g. envelope time,
-    partition, offset); its other columns are returned unchanged. This is an
-    aggregation with a map-side partial step, so a hot key is reduced before
-    the shuffle.
+    The survivor is the row that is first by ``order`` (e.g. envelope time,
+    partition, offset); its columns are returned unchanged. Spark limits each
+    group to its first row on both sides of the exchange, so repeated copies
+    are dropped before they are shuffled, and a hot sensor spreads over its
+    event times.
     """
     keys = list(keys) if keys is not None else [profile.key, profile.time]
-    payload = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], *[F.col(c) for c in payload])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_s"))
-    return out.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in payload])
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    return df.withColumn("_first", first).filter(F.col("_first") == 1).drop("_first")
 
 
 def forward_fill(df: DataFrame, profile: Profile = DEFAULT_PROFILE, segment: str = "hour") -> DataFrame:
