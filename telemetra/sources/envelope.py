@@ -18,7 +18,6 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-POSITION = ["partition", "offset"]
 
 
 def read_topic_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -37,6 +37,7 @@ from telemetra.plans.series import MESSAGE_ORDER, with_wall_clock_time
 from telemetra.session import use_utc, write_once
 from telemetra.sources.decode import decode_typed, decode_typed_with_envelope
 from telemetra.sources.topics import TopicEndpoint, publish, read_stream, start, write_stream
+from telemetra.sources.jdbc import ALERT_TABLE_COLUMN_TYPES, JdbcConfig, JdbcTable
 from telemetra.streaming.sinks import BatchTable
 
 ALERT_TABLE_COLUMNS = ("partition", "offset", "sensor_id", "timestamp", "temperature", "humidity", "co2", "kafka_timestamp", "alert_reason")
@@ -140,6 +141,42 @@ def alert_job(
     return Job([q_pub, q_tab])
 
 
+# Columns of the relational alerts table, in order.
+JDBC_ALERT_COLUMNS = ("sensor_id", "timestamp", "temperature", "humidity", "co2", "kafka_timestamp", "alert_reason")
+
+
+def jdbc_alert_job(
+    spark: SparkSession,
+    cleaned: TopicEndpoint,
+    config: JdbcConfig,
+    checkpoints: str,
+    max_per_trigger: int | None = None,
+    available_now: bool = False,
+    sink=None,
+) -> Job:
+    """Append each micro-batch of alerts to a relational table over JDBC.
+
+    Times are stored as UTC wall-clock values without a zone; a new table is
+    created with ``alert_reason`` as ``VARCHAR(32)``. The connection comes from
+    ``config`` (see ``JdbcConfig.from_env``). ``sink`` replaces the JDBC writer
+    with any ``(batch, batch_id)`` callable, e.g. a ``BatchTable``.
+    """
+    use_utc(spark)
+    alerts = A.threshold_alerts(decode_typed(read_stream(spark, cleaned, max_per_trigger)))
+    rows = alerts.select(
+        "sensor_id",
+        utc_wall_clock(F.col("timestamp")).alias("timestamp"),
+        "temperature",
+        "humidity",
+        "co2",
+        utc_wall_clock(F.col("kafka_timestamp")).alias("kafka_timestamp"),
+        "alert_reason",
+    )
+    writer = sink or JdbcTable(config, JDBC_ALERT_COLUMNS, ALERT_TABLE_COLUMN_TYPES)
+    w = rows.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoints}/alerts_jdbc")
+    return Job([start(w, available_now)])
+
+
 def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 

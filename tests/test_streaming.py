@@ -124,3 +124,16 @@ def test_curation_stream_carries_state_across_micro_batches(spark):
     same(streamed, whole)
     metrics = read_messages(spark, TopicEndpoint.files(f"{run}/metrics"))
     assert metrics.count() == streamed.count()
+
+
+def test_jdbc_alert_job_appends_every_micro_batch(spark, root):
+    # The database writer is replaced by a folder table here: no database runs in the tests.
+    from telemetra.sources.jdbc import JdbcConfig
+
+    run = new_run_dir(spark, "jdbc-wiring")
+    cleaned = R._landed(spark, root, CLEANED_TOPIC, run)
+    table = BatchTable(f"{run}/alerts")
+    config = JdbcConfig("jdbc:postgresql://db.example:5432/telemetry", "alerts")
+    J.jdbc_alert_job(spark, cleaned, config, f"{run}/ck", max_per_trigger=2, available_now=True, sink=table).wait()
+    expected = batch_alerts(spark, root).drop("partition", "offset")
+    same(table.read(spark), expected)
