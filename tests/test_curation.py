@@ -197,3 +197,22 @@ def test_curation_without_broadcast_matches_brute_force(spark):
         vals, deltas = expected[(r["sensor_id"], r["timestamp"])]
         assert [r["temperature"], r["humidity"], r["co2"]] == vals
         assert r["temp_delta"] == deltas[0] or abs(r["temp_delta"] - deltas[0]) < 1e-9
+
+
+def test_hot_sensor_is_spread_over_tasks(spark):
+    # A third of the readings come from sensor 7, over 24 hours.
+    rows = []
+    for i in range(6000):
+        sensor = 7 if i % 3 == 0 else 100 + i % 50
+        rows.append((sensor, T0 + dt.timedelta(seconds=14 * i), 20.0 + i % 5, 50.0, 500 + i % 40, i))
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = curate(spark, rows)[0]
+        sizes = {r["p"]: r["n"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        hot = out.filter("sensor_id = 7").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert sum(sizes.values()) == 6000
+    assert hot >= 4
+    assert max(sizes.values()) < 6000 / 3
