@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetra.functions.barrier import computed_once
-from telemetra.functions.parsing import parse_iso_time
 from telemetra.rules import DEFAULT_PROFILE, Profile
 
 # A JSON object must end the text, apart from JSON white space.
@@ -31,10 +30,6 @@ def _one_object(text: Column) -> Column:
     return text.rlike(_OBJECT_END)
 
 
-def text_schema(profile: Profile = DEFAULT_PROFILE) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in profile.fields])
-
-
 def decode_text_fields(text: Column, names: list[str]) -> Column:
     """Struct of the named top-level members as text (strings unescaped, other values as JSON)."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -146,7 +141,5 @@ __all__ = [
     "decode_typed",
     "decode_typed_with_envelope",
     "iso_instant",
-    "parse_iso_time",
-    "text_schema",
     "typed_fields",
 ]
