@@ -137,3 +137,19 @@ def test_jdbc_alert_job_appends_every_micro_batch(spark, root):
     J.jdbc_alert_job(spark, cleaned, config, f"{run}/ck", max_per_trigger=2, available_now=True, sink=table).wait()
     expected = batch_alerts(spark, root).drop("partition", "offset")
     same(table.read(spark), expected)
+
+
+def test_a_job_ends_when_any_query_fails(spark, root):
+    run = new_run_dir(spark, "job-failure")
+    raw = R._landed(spark, root, RAW_TOPIC, run)
+    stream = validate_messages(J.read_stream(spark, raw))
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    healthy = stream.writeStream.format("noop").option("checkpointLocation", f"{run}/ck/ok").start()
+    failing = stream.writeStream.foreachBatch(broken).option("checkpointLocation", f"{run}/ck/bad").start()
+    job = J.Job([healthy, failing])
+    with pytest.raises(Exception):
+        job.wait(timeout=120)
+    assert not healthy.isActive and not failing.isActive
