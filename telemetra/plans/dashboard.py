@@ -77,7 +77,8 @@ def _averages() -> list:
 def sensor_series(curated: DataFrame, sensor: int) -> DataFrame:
     """One sensor's readings averaged per exact timestamp, ascending in time."""
     one = curated.filter(F.col("sensor_id") == F.lit(sensor))
-    return one.groupBy("timestamp").agg(*_averages()).orderBy("timestamp")
+    # Range partitions by time serve both the per-timestamp average and the ordering: one exchange.
+    return one.repartitionByRange("timestamp").groupBy("timestamp").agg(*_averages()).orderBy("timestamp")
 
 
 def sensor_series_per_sensor(curated: DataFrame) -> DataFrame:
