@@ -208,6 +208,28 @@ def _is_partitioned_by_segment(df: DataFrame) -> bool:
     return _SEG_KEY in df.columns
 
 
+def dedup_in_segments(
+    readings: DataFrame,
+    order: Sequence[str | Column],
+    profile: Profile = DEFAULT_PROFILE,
+    segment: str = "hour",
+) -> DataFrame:
+    """Deduplicate inside (sensor, event-time slice) partitions, keeping the segment key.
+
+    The survivor of each (sensor, event time) is the first by ``order``. The
+    result keeps ``_seg_key`` and its partitioning, so the series steps that
+    follow (fill, deltas) run in the same partitions without another exchange,
+    sharing one sort.
+    """
+    key, time = profile.key, profile.time
+    measures = profile.measurement_names
+    seg = _segment_of(F.col(time), segment)
+    keyed = readings.withColumn(_SEG_KEY, F.struct(F.col(key).alias("k"), seg.alias("s"))).repartition(_SEG_KEY)
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    first = F.row_number().over(Window.partitionBy(_SEG_KEY, time).orderBy(*order_cols))
+    return keyed.withColumn("_dup", first).filter(F.col("_dup") == 1).select(_SEG_KEY, key, time, *measures)
+
+
 def curate_readings(
     readings: DataFrame,
     order: Sequence[str | Column],
@@ -223,15 +245,7 @@ def curate_readings(
     curated rows (``sensor_id, timestamp, measurements, deltas, flags, anomaly,
     ingest_ts``; one per distinct (sensor, event time)) and the new state.
     """
-    key, time = profile.key, profile.time
-    measures = profile.measurement_names
-    seg = _segment_of(F.col(time), segment)
-    keyed = readings.withColumn(_SEG_KEY, F.struct(F.col(key).alias("k"), seg.alias("s"))).repartition(_SEG_KEY)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    # The survivor of each (sensor, event time) is the first by ``order``; this
-    # sort inside the segment partitions is the one the series windows reuse.
-    first = F.row_number().over(Window.partitionBy(_SEG_KEY, time).orderBy(*order_cols))
-    deduped = keyed.withColumn("_dup", first).filter(F.col("_dup") == 1).select(_SEG_KEY, key, time, *measures)
+    deduped = dedup_in_segments(readings, order, profile, segment)
     series, new_state = curate_series(deduped, profile=profile, segment=segment, state=state)
     series = series.drop(_SEG_KEY)
     flagged = any_anomaly(jump_flags(series, profile), profile)

@@ -107,13 +107,20 @@ def dedup_readings_job(spark: SparkSession, root: str) -> DataFrame:
     return _deduped(spark, root).select("sensor_id", "timestamp", "partition", "offset", "temperature", "humidity", "co2")
 
 
+READING_COLUMNS = ["sensor_id", "timestamp", "temperature", "humidity", "co2"]
+
+
+def _segmented(spark: SparkSession, root: str) -> DataFrame:
+    # Deduplicated inside segment partitions, so fill and deltas reuse that one exchange.
+    return C.dedup_in_segments(_typed(spark, root), MESSAGE_ORDER)
+
+
 def _filled(spark: SparkSession, root: str) -> DataFrame:
-    cols = ["sensor_id", "timestamp", "temperature", "humidity", "co2"]
-    return C.forward_fill(_deduped(spark, root).select(*cols))
+    return C.forward_fill(_segmented(spark, root))
 
 
 def forward_fill_job(spark: SparkSession, root: str) -> DataFrame:
-    return _filled(spark, root)
+    return _filled(spark, root).select(*READING_COLUMNS)
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +142,7 @@ def any_anomaly_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    stamped = C.stamp_ingest(_deduped(spark, root), FIXED_CLOCK)
+    stamped = C.stamp_ingest(_segmented(spark, root), FIXED_CLOCK)
     return stamped.select("sensor_id", "timestamp", "ingest_ts")
 
 
