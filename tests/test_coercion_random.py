@@ -35,6 +35,7 @@ def expected_double(text):
 
 
 def random_texts(seed, n=600):
+    # Random text made up for the test from number-like and junk pieces.
     rng = random.Random(seed)
     pieces = ["", " ", "\t", "+", "-", "0", "7", "12", "3000000005", "2147483647", "2147483648", ".", "5", "e", "E",
               "e-3", "1e2", "NaN", "nan", "Infinity", "inf", "°C", "%", ",", "x", "sensor-", "00", "1.", ".5", "-0"]

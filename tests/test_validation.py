@@ -14,6 +14,7 @@ def reasons(spark, rows, schema=TEXT):
     return [r["dlq_reason"] for r in V.validate(df).collect()]
 
 
+# Readings made up for the test: the reference's cases, range edges and malformed values.
 @pytest.mark.parametrize(
     "row,reason",
     [

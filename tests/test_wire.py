@@ -23,6 +23,7 @@ def test_encode_example_and_null_members(spark):
 
 
 def test_dead_letters_keep_reason_and_special_doubles(spark):
+    # Payloads made up for the test, one of them deliberately malformed.
     payloads = ["{oops", '{"sensor_id": 3, "timestamp": "2026-03-06T18:32:17", "temperature": "NaN"}']
     out = encode_readings(validate_messages(raw_messages(spark, payloads))).orderBy("offset").collect()
     assert out[0]["value"] == '{"kafka_timestamp":"2026-08-03T10:00:00.000Z","dlq_reason":"sensor_id_invalid"}'
@@ -38,6 +39,7 @@ def test_decode_raw_keeps_text(spark):
 
 
 def test_decode_typed_fits_each_member_alone(spark):
+    # Payloads made up for the test, with members that do not fit their types.
     payloads = ['{"sensor_id": 7, "timestamp": "2026-08-03T10:00:00.123Z", "temperature": "NaN", "humidity": 45, "co2": 645.7}',
                 '{"sensor_id": 7.0, "timestamp": "2026-08-03T12:00:00+02:00", "temperature": "+INF", "humidity": "45", "co2": "645"}',
                 '{"sensor_id": 3000000000, "temperature": "-Infinity", "co2": 645.0, "kafka_timestamp": "2026-08-03T10:00:00"}']
