@@ -4,7 +4,10 @@
   day's message count, the data-quality view the dead-letter topic exists for;
 * minute averages: per-sensor tumbling one-minute averages of curated readings,
   the values the older window table holds;
-* alert counts: alerts per sensor, reason and hour, to spot noisy sensors and rules.
+* alert counts: alerts per sensor, reason and hour, to spot noisy sensors and rules;
+* connectivity gaps: silences between a sensor's consecutive stored readings
+  longer than a limit, the problems the older alerts table records as
+  ``connectivity``.
 
 All three are partial aggregations; their outputs are small summaries.
 """
@@ -12,6 +15,7 @@ All three are partial aggregations; their outputs are small summaries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from telemetra.plans.readings import validate_messages
@@ -51,6 +55,37 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("sensor_id", "alert_reason", hour.alias("hour")).agg(F.count(F.lit(1)).alias("alerts"))
 
 
+# A sensor silent for longer than this many seconds has a connectivity problem.
+SILENCE_SECONDS = 3600
+
+
+def connectivity_gaps(curated: DataFrame, min_seconds: int = SILENCE_SECONDS, segment: str = "day") -> DataFrame:
+    """Silences longer than ``min_seconds`` between a sensor's consecutive distinct reading times.
+
+    Rows are cut into (sensor, event-time slice) segments so a busy sensor is
+    spread over many tasks; each segment's first reading is compared with the
+    latest time of the sensor's earlier segments, taken from a one-row-per-
+    segment summary. Returns ``sensor_id, gap_start, gap_end, gap_seconds``.
+    """
+    times = curated.select("sensor_id", "timestamp").filter(F.col("timestamp").isNotNull()).distinct()
+    seg = F.struct(F.col("sensor_id").alias("k"), F.date_trunc(segment, F.col("timestamp")).alias("s"))
+    keyed = times.withColumn("_seg", seg).repartition("_seg")
+    w = Window.partitionBy("_seg").orderBy("timestamp")
+    rows = keyed.withColumn("_prev", F.lag("timestamp").over(w))
+    summary = keyed.groupBy("_seg", "sensor_id").agg(F.max("timestamp").alias("_last"))
+    before = Window.partitionBy("sensor_id").orderBy(F.col("_seg.s")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.withColumn("_carried", F.max("_last").over(before)).select("_seg", "_carried")
+    joined = rows.join(carry, "_seg", "left")
+    start = F.coalesce(F.col("_prev"), F.col("_carried"))
+    seconds = (F.unix_micros(F.col("timestamp").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / F.lit(1000000)
+    gaps = joined.select("sensor_id", start.alias("gap_start"), F.col("timestamp").alias("gap_end"), seconds.cast(T.DoubleType()).alias("gap_seconds"))
+    return gaps.filter(F.col("gap_seconds") > F.lit(min_seconds))
+
+
+def connectivity_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return connectivity_gaps(read_table(spark, root, CURATED_TABLE))
+
+
 def dead_letter_report_job(spark: SparkSession, root: str) -> DataFrame:
     return dead_letter_report(validate_messages(read_table(spark, root, RAW_TOPIC)))
 
