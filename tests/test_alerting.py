@@ -1,4 +1,4 @@
-"""Threshold alerts on hand-made readings: the reference's cases, strict edges and NULLs."""
+"""Threshold alerts on hand-made readings: single and multiple rules, strict edges and NULLs."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Curation: the reference's pairs, fill and jump edges, NULL groups, and a brute-force comparison."""
+"""Curation: calm and jumping pairs, fill and jump edges, NULL groups, and a brute-force comparison."""
 
 import datetime as dt
 import random

@@ -1,4 +1,4 @@
-"""Validation on hand-made readings: the reference's cases, range edges and malformed input."""
+"""Validation on hand-made readings: known cases, range edges and malformed input."""
 
 import pytest
 
@@ -14,7 +14,7 @@ def reasons(spark, rows, schema=TEXT):
     return [r["dlq_reason"] for r in V.validate(df).collect()]
 
 
-# Readings made up for the test: the reference's cases, range edges and malformed values.
+# Readings made up for the test: known cases, range edges and malformed values.
 @pytest.mark.parametrize(
     "row,reason",
     [
