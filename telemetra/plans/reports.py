@@ -67,9 +67,10 @@ def connectivity_gaps(curated: DataFrame, min_seconds: int = SILENCE_SECONDS, se
     latest time of the sensor's earlier segments, taken from a one-row-per-
     segment summary. Returns ``sensor_id, gap_start, gap_end, gap_seconds``.
     """
-    times = curated.select("sensor_id", "timestamp").filter(F.col("timestamp").isNotNull()).distinct()
+    times = curated.select("sensor_id", "timestamp").filter(F.col("timestamp").isNotNull())
     seg = F.struct(F.col("sensor_id").alias("k"), F.date_trunc(segment, F.col("timestamp")).alias("s"))
-    keyed = times.withColumn("_seg", seg).repartition("_seg")
+    # One exchange by segment; repeated reading times are dropped inside those partitions.
+    keyed = times.withColumn("_seg", seg).repartition("_seg").dropDuplicates(["_seg", "sensor_id", "timestamp"])
     w = Window.partitionBy("_seg").orderBy("timestamp")
     rows = keyed.withColumn("_prev", F.lag("timestamp").over(w))
     summary = keyed.groupBy("_seg", "sensor_id").agg(F.max("timestamp").alias("_last"))
