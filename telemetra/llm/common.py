@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,16 @@ from pyspark.sql import functions as F
 from telemetra.session import new_run_dir
 
 
+def find_library(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session's program did."""
+    paths = spark.sparkContext.environment
+    folder = str(Path(__file__).parents[2])
+    if folder not in paths.get("PYTHONPATH", "").split(os.pathsep):
+        paths["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, paths.get("PYTHONPATH")]))
+
+
 def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    find_library(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

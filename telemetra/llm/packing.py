@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.common import read_corpus_table, stored, tokenizer_file, totals_before
-from telemetra.llm.tokens import WordEncoder
+from telemetra.llm.tokens import word_encoder
 
 SEQUENCE_LENGTH = 2048
 _ENCODED = pa.schema(
@@ -49,7 +49,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         kind = "<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4"
         part, end, start = TaskContext.get().partitionId(), end_id.to_bytes(4, "little"), 0
         for batch in batches:

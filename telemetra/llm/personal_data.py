@@ -139,6 +139,22 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """The same rows and columns with personal data masked in ``text``; ``n_chars``, if there, is counted anew."""
+    place = docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if text is None else mask_personal_data(text) for text in batch.columns[place].to_pylist()]
+            columns = [*batch.columns[:place], pa.array(texts, pa.string()), *batch.columns[place + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    masked = docs.mapInArrow(mask, docs.schema)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     """Count the personal data of every stored document and name where it stands."""
     found = personal_data_spans(read_corpus_table(spark, root, "documents"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.common import read_corpus_table, tokenizer_file, totals_before
-from telemetra.llm.tokens import WordEncoder
+from telemetra.llm.tokens import word_encoder
 from telemetra.session import new_run_dir
 
 INDEX_SCHEMA = "part int, shard string, offset long, bytes long, doc_id long, start_in_part long, n_tokens long"
@@ -82,7 +82,7 @@ def write_token_records(docs: DataFrame, tokenizer: str, path: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         width = 2 if encoder.vocabulary_size <= 1 << 16 else 4
         part, shard = TaskContext.get().partitionId(), f"records-{uuid.uuid4().hex}.bin"
         end = end_id.to_bytes(4, "little")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -31,7 +33,7 @@ class WordEncoder:
     def __init__(
         self,
         path: str,
-        max_words: int = 700_000,
+        max_words: int = 400_000,
         max_length: int = 60,
         slice_chars: int = 1_000_000,
     ):
@@ -73,7 +75,8 @@ class WordEncoder:
             if len(word) > self._max_length:
                 del known[word]
         if len(known) > self._max_words:
-            known.clear()
+            # Common words are met first, so the older half is worth keeping.
+            self._known = dict(islice(known.items(), self._max_words // 2))
         return encoded
 
     def _learn(self, words: set[str]) -> None:
@@ -88,3 +91,9 @@ class WordEncoder:
         if others:
             found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
             known.update((word, array("I", one.ids).tobytes()) for word, one in zip(others, found, strict=True))
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; a Python worker keeps it, and its words, from task to task."""
+    return WordEncoder(path)
