@@ -29,8 +29,9 @@ from telemetra.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised, such as empty ones."""
-    found = identify_languages(docs, train_language_model(docs), tuple(docs.columns))
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    names = ("language found", "language score")
+    found = identify_languages(docs, train_language_model(docs), tuple(docs.columns), names)
+    return found.filter(F.col(names[0]) != UNDETERMINED).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -173,8 +173,13 @@ def train_language_model(labelled: DataFrame, per_language: int = 300, sample_ch
     return fit_language_model([row.text for row in sample], [row.lang for row in sample])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``columns`` of every document, with ``lang_pred`` and ``score`` from its whole text alone.
+def identify_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    columns: tuple[str, ...] = ("doc_id",),
+    names: tuple[str, str] = ("lang_pred", "score"),
+) -> DataFrame:
+    """``columns`` of every document, and its language and score, called ``names``, from its whole text alone.
 
     The score is the share of the text's bytes, by probability, that speak for
     the language. A text that is null or has no letter is ``und`` with score 0.
@@ -187,11 +192,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: tuple[str
             texts = [_folded(text) if any(map(str.isalpha, text)) and model.languages else b"" for text in texts]
             scores = model.pooled_scores(texts) if model.languages else np.zeros((len(texts), 1))
             best = scores.argmax(axis=1)
-            names = [model.languages[k] if text else UNDETERMINED for k, text in zip(best, texts, strict=True)]
-            found = [pa.array(names, pa.string()), pa.array(scores.max(axis=1).clip(0, 1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], names=[*columns, "lang_pred", "score"])
+            languages = [model.languages[k] if text else UNDETERMINED for k, text in zip(best, texts, strict=True)]
+            found = [pa.array(languages, pa.string()), pa.array(scores.max(axis=1).clip(0, 1))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], names=[*columns, *names])
 
-    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    found = [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
     return given.mapInArrow(predict, T.StructType([*given.schema.fields[:-1], *found]))
 
 
