@@ -75,6 +75,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     found = None
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        # Only these few words leave the join; comparing them there would copy whole documents for every place.
         hits = keys.join(F.broadcast(_benchmark_hashes(part)), "key").select(
             "doc_id",
             "item_id",
@@ -84,7 +85,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
         )
         equal = F.size(F.filter(F.zip_with("expected", "actual", lambda a, b: a == b), lambda same: same))
         best = (
-            hits.select("doc_id", "item_id", (F.col("start") - WINDOW_WORDS).alias("word"), (equal / F.size("expected")).alias("similarity"))
+            computed_once(hits)
+            .select("doc_id", "item_id", (F.col("start") - WINDOW_WORDS).alias("word"), (equal / F.size("expected")).alias("similarity"))
             .filter(F.col("similarity") >= min_similarity)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", -F.col("word"))).alias("best"))
