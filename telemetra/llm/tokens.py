@@ -20,7 +20,18 @@ from tokenizers import Tokenizer
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[A-Za-z]++(?=[.,])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 _WORD_START = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-_PLAIN = re.compile(" [A-Za-z]+").fullmatch
+_LETTERS = "".join(chr(c) for c in range(256) if chr(c).isalpha() and chr(c) not in "ªµº")
+_PLAIN = re.compile(f"([{_LETTERS}]+)([.,]?)").fullmatch
+#: A piece is a word without the space before it. These signs begin pieces that
+#: follow a line break, and pieces that stand for themselves.
+_NEWLINE, _BARE = "\0", "\1"
+
+
+def _written(piece: str) -> str:
+    """The text that a piece stands for."""
+    if piece[:1] == _BARE:
+        return piece[1:]
+    return "\n" + piece[1:] if piece[:1] == _NEWLINE else " " + piece
 
 
 class WordEncoder:
@@ -33,15 +44,15 @@ class WordEncoder:
     def __init__(
         self,
         path: str,
-        max_words: int = 400_000,
+        max_words: int = 800_000,
         max_length: int = 60,
         slice_chars: int = 1_000_000,
     ):
         self._tokenizer = Tokenizer.from_file(path)
-        normalizer = self._tokenizer.normalizer
-        sample = normalizer.normalize_str(" Ab") if normalizer else " Ab"
-        form = self._tokenizer.pre_tokenizer.pre_tokenize_str(sample)[-1][0]
-        self._start, self._lower = form[:-2], form[-2:] == "ab"
+        # How the model spells each letter, and the start of a word.
+        self._spelled = {ord(letter): self._form(letter) for letter in _LETTERS}
+        self._start = self._form(" a").removesuffix(self._form("a"))
+        self._signs = dict(zip(("", ".", ","), self._ids(["", ".", ","]), strict=True))
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
         self._max_length = max_length
@@ -51,6 +62,11 @@ class WordEncoder:
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
+    def _form(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+        return "".join(part for part, _ in parts)
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(self._encode_slice(part) for part in self._slices(text or ""))
 
@@ -66,31 +82,43 @@ class WordEncoder:
         yield text[start:]
 
     def _encode_slice(self, text: str) -> bytes:
-        words = _WORD.findall(text)
+        if _NEWLINE in text or _BARE in text:
+            return self._ids([text])[0]
+        if any(gap in text for gap in ("  ", "\n\n", " \n", "\n ")):
+            pieces = [word[1:] if word[0] == " " else _BARE + word for word in _WORD.findall(text)]
+        else:
+            pieces = (_BARE + text.replace("\n", " " + _NEWLINE)).split(" ")
         known = self._known
-        unseen = set(words).difference(known)
+        unseen = set(pieces).difference(known)
         self._learn(unseen)
-        encoded = b"".join(map(known.__getitem__, words))
-        for word in unseen:
-            if len(word) > self._max_length:
-                del known[word]
+        encoded = b"".join(map(known.__getitem__, pieces))
+        for piece in unseen:
+            if len(piece) > self._max_length:
+                del known[piece]
         if len(known) > self._max_words:
             # Common words are met first, so the older half is worth keeping.
             self._known = dict(islice(known.items(), self._max_words // 2))
         return encoded
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``; plain ones skip the tokenizer's own splitting."""
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of ``pieces``; plain words skip the tokenizer's own splitting."""
         model, known, others = self._tokenizer.model, self._known, []
-        for word in words:
-            if _PLAIN(word):
-                letters = word[1:].lower() if self._lower else word[1:]
-                known[word] = array("I", [token.id for token in model.tokenize(self._start + letters)]).tobytes()
+        for piece in pieces:
+            if plain := _PLAIN(piece):
+                word, sign = plain.groups()
+                ids = known.get(word)
+                if ids is None:
+                    found = model.tokenize(self._start + word.translate(self._spelled))
+                    ids = array("I", [token.id for token in found]).tobytes()
+                known[piece] = ids + self._signs[sign]
             else:
-                others.append(word)
+                others.append(piece)
         if others:
-            found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-            known.update((word, array("I", one.ids).tobytes()) for word, one in zip(others, found, strict=True))
+            known.update(zip(others, self._ids(list(map(_written, others))), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
 
 
 @cache
