@@ -102,8 +102,10 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
         "sentence-runs",
     )
     place = F.struct("doc_id", "row", "first")
-    repeated = runs.groupBy("hash").agg(F.count("*").alias("times"), F.min(place).alias("origin")).filter("times > 1")
-    later = runs.join(repeated.select("hash", "origin"), "hash").filter(~place.eqNullSafe(F.col("origin")))
+    counted = runs.groupBy("hash").agg(F.count("*").alias("times"), F.min(place).alias("origin"))
+    # Written down, so that the join below deals both sides anew and can split a very common run.
+    repeated = stored(counted.filter("times > 1").select("hash", "origin"), "repeated-runs")
+    later = runs.join(repeated, "hash").filter(~place.eqNullSafe(F.col("origin")))
     by_text = later.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     return texts.join(by_text, "row", "left").select("doc_id", "text", "runs").mapInArrow(
         cut, "doc_id long, text string, removed_sentences long"
