@@ -21,11 +21,11 @@ _NAN_TEXT = r"(?i)^[+-]?nan$"
 # A complete ISO date and time at the start of the text.
 ISO_PREFIX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 # The whole accepted form: optional fraction of up to 6 digits and optional zone.
-_ISO_FULL = ISO_PREFIX + r"(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_FULL = ISO_PREFIX + r"(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 # The older profile's two fixed patterns, without any zone.
-_LOCAL_FRACTION = ISO_PREFIX + r"\.\d{1,6}$"
-_LOCAL_WHOLE = ISO_PREFIX + r"$"
+_LOCAL_FRACTION = ISO_PREFIX + r"\.\d{1,6}\z"
+_LOCAL_WHOLE = ISO_PREFIX + r"\z"
 
 
 def _trimmed(c: Column) -> Column:

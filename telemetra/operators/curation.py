@@ -49,7 +49,7 @@ STATE_PREFIX = "last_"
 def state_schema(profile: Profile = DEFAULT_PROFILE) -> T.StructType:
     fields = [T.StructField(profile.key, T.IntegerType())]
     fields += [T.StructField(STATE_PREFIX + m.name, m.dtype) for m in profile.measurements]
-    return T.StructType(fields)
+    return T.StructType([*fields, T.StructField(STATE_PREFIX + profile.time, T.TimestampType())])
 
 
 def _segment_of(time: Column, unit: str) -> Column:
@@ -273,7 +273,8 @@ def state_after(curated: DataFrame, state: DataFrame | None = None, profile: Pro
     """Each sensor's last known values after curated rows, given the state before them.
 
     A curated row's measurements are already filled, so a sensor's latest row
-    holds its last known values; sensors without rows keep their earlier state.
+    holds its last known values. Sensors without rows, or with only rows that are
+    older than what the state holds, keep their earlier state.
     """
     key, time = profile.key, profile.time
     measures = profile.measurement_names
@@ -283,9 +284,10 @@ def state_after(curated: DataFrame, state: DataFrame | None = None, profile: Pro
     )
     if state is not None:
         earlier = state.select(
-            F.col(key), F.lit(0).alias(_KIND), F.lit(None).cast("timestamp").alias("_t"),
+            F.col(key), F.lit(0).alias(_KIND), F.col(STATE_PREFIX + time).alias("_t"),
             *[F.col(STATE_PREFIX + m).cast(profile.dtype(m)).alias(STATE_PREFIX + m) for m in measures],
         )
         rows = rows.unionByName(earlier)
-    latest = F.max_by(F.struct(*[STATE_PREFIX + m for m in measures]), F.struct(_KIND, "_t"))
-    return rows.groupBy(key).agg(latest.alias("_v")).select(key, *[F.col(f"_v.{STATE_PREFIX}{m}").alias(STATE_PREFIX + m) for m in measures])
+    kept = [F.col(STATE_PREFIX + m) for m in measures] + [F.col("_t").alias(STATE_PREFIX + time)]
+    latest = F.max_by(F.struct(*kept), F.struct("_t", _KIND))
+    return rows.groupBy(key).agg(latest.alias("_v")).select(key, "_v.*")

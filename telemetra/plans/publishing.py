@@ -28,11 +28,17 @@ def publish_curated(curated: DataFrame, metrics: TopicEndpoint) -> None:
 
 
 def store_and_publish(curated: DataFrame, table_path: str, metrics: TopicEndpoint) -> DataFrame:
-    """Append curated rows to the table, then publish exactly the stored rows; returns the stored rows."""
-    curated.select(*CURATED_COLUMNS).write.mode("append").parquet(table_path)
-    stored = curated.sparkSession.read.schema(CURATED_SCHEMA).parquet(table_path)
-    publish_curated(stored, metrics)
-    return stored
+    """Append curated rows to the table and publish the same rows, and no earlier ones; returns the whole table.
+
+    The batch is computed once into a folder of its own, which feeds both outputs.
+    """
+    spark = curated.sparkSession
+    staged = f"{new_run_dir(spark, 'curated-batch')}/rows"
+    curated.select(*CURATED_COLUMNS).write.parquet(staged)
+    batch = spark.read.schema(CURATED_SCHEMA).parquet(staged)
+    batch.write.mode("append").parquet(table_path)
+    publish_curated(batch, metrics)
+    return spark.read.schema(CURATED_SCHEMA).parquet(table_path)
 
 
 def batch_publish_job(spark: SparkSession, root: str) -> DataFrame:

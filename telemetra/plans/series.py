@@ -8,7 +8,7 @@ step-by-step jobs expose each stage on its own.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,26 +63,17 @@ def curate_in_slices(
     """
     spark = typed.sparkSession
     staged_path = f"{folder}/readings"
-    typed.withColumn("event_day", F.to_date("timestamp")).write.partitionBy("event_day").mode("errorifexists").parquet(staged_path)
+    typed.withColumn("event_day", F.to_date("timestamp")).repartition("event_day", F.xxhash64("sensor_id") % 16).write.partitionBy("event_day").mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    bounds = staged.agg(F.min("event_day").alias("lo"), F.max("event_day").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    starts = []
-    if lo is not None:
-        day = lo
-        while day <= hi:
-            starts.append(day)
-            day += timedelta(days=slice_days)
-    starts = starts or [None]
+    # Only slices that hold readings; there is one row per slice at most.
+    number = F.floor(F.unix_date("event_day") / slice_days)
+    slices = [row.n for row in staged.select(number.alias("n")).distinct().orderBy("n").collect() if row.n is not None]
     state = None
-    for i, first_day in enumerate(starts):
+    for i, n in enumerate(slices or [None]):
         day = F.col("event_day")
-        if first_day is None:
-            cond = day.isNull()
-        else:
-            cond = (day >= F.lit(first_day)) & (day < F.lit(first_day + timedelta(days=slice_days)))
-            if i == 0:
-                cond = cond | day.isNull()
+        cond = day.isNull() if n is None else day.between(F.date_from_unix_date(F.lit(n * slice_days).cast("int")), F.date_from_unix_date(F.lit((n + 1) * slice_days - 1).cast("int")))
+        if i == 0:
+            cond = cond | day.isNull()
         part = staged.filter(cond).drop("event_day")
         curated, _ = C.curate_readings(part, MESSAGE_ORDER, clock=clock, segment=segment, state=state)
         out = f"{folder}/slices/slice={i}"
@@ -124,7 +115,8 @@ def forward_fill_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:
-    return C.step_deltas(_filled(spark, root))
+    # One pass fills the gaps and takes the changes of the filled values.
+    return C.curate_series(_segmented(spark, root), stages=("fill", "delta"))[0]
 
 
 def step_deltas_job(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +134,7 @@ def any_anomaly_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    stamped = C.stamp_ingest(_segmented(spark, root), FIXED_CLOCK)
+    stamped = C.stamp_ingest(_deduped(spark, root), FIXED_CLOCK)
     return stamped.select("sensor_id", "timestamp", "ingest_ts")
 
 

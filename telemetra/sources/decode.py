@@ -22,18 +22,34 @@ from pyspark.sql import types as T
 from telemetra.functions.barrier import computed_once
 from telemetra.rules import DEFAULT_PROFILE, Profile
 
-# A JSON object must end the text, apart from JSON white space.
-_OBJECT_END = r"\}[ \t\r\n]*$"
+# The JSON readers ignore what follows a complete value and accept single quotes.
+_STRICT = {"allowSingleQuotes": "false"}
+_OBJECT = r"^[ \t\r\n]*\{"
+_CLOSED_EARLY = r"\}[ \t\r\n]*\]"
 
 
 def _one_object(text: Column) -> Column:
-    return text.rlike(_OBJECT_END)
+    """Whether a text is one JSON object and nothing else.
+
+    Put between brackets it must be an array of one element. Only a text that
+    closes that array itself passes wrongly; as an object's member it does not.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"payload":'), text, F.lit("}"))).isNotNull()
+    return text.rlike(_OBJECT) & alone & F.when(text.rlike(_CLOSED_EARLY), member).otherwise(True)
+
+
+def _as_written(text: Column, name: str, value: Column) -> Column:
+    """A decoded member's text, with the digits of a fractional number as the payload has them."""
+    literal = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    same = literal.try_cast("double") == value.try_cast("double")
+    return F.when(value.contains(".") & same, literal).otherwise(value)
 
 
 def decode_text_fields(text: Column, names: list[str]) -> Column:
     """Struct of the named top-level members as text (strings unescaped, other values as JSON)."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.when(_one_object(text), F.from_json(text, schema))
+    return F.when(_one_object(text), F.from_json(text, schema, _STRICT))
 
 
 def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -49,8 +65,14 @@ def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
             "partition",
             "offset",
             F.col("timestamp").alias(profile.broker_time),
+            text.alias("_text"),
             d.alias("_d"),
-        ).select("partition", "offset", profile.broker_time, *[F.col(f"_d.{f}").alias(f) for f in profile.fields])
+        ).select(
+            "partition",
+            "offset",
+            profile.broker_time,
+            *[_as_written(F.col("_text"), f, F.col(f"_d.{f}")).alias(f) for f in profile.fields],
+        )
     )
 
 
@@ -80,7 +102,7 @@ def typed_fields(
     """
     schema = _typed_schema(profile, with_broker_time)
     parsed = computed_once(
-        df.select(*keep, text.alias("_text"), F.when(_one_object(text), F.from_json(text, schema)).alias("_j"))
+        df.select(*keep, text.alias("_text"), F.when(_one_object(text), F.from_json(text, schema, _STRICT)).alias("_j"))
     )
     parse_time = time_parser or iso_instant
     j = F.col("_j")
@@ -92,12 +114,12 @@ def typed_fields(
 
 
 # A member accepted as an ISO-8601 instant: date, 'T', time, fraction, optional zone.
-_ISO_ANY_FRACTION = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+_ISO_ANY_FRACTION = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def iso_instant(c: Column) -> Column:
     """ISO-8601 date-time text (any fraction length, optional zone, UTC when none) as an instant."""
-    explicit = F.when(c.rlike(r"(Z|[+-]\d{2}:\d{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
+    explicit = F.when(c.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(_ISO_ANY_FRACTION), explicit.try_cast("timestamp"))
 
 

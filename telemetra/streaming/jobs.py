@@ -21,7 +21,6 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -189,9 +188,9 @@ class CurationSink:
     table's batch folder, and the metrics messages are made from that stored
     folder, so table and topic hold the same rows, survivors and ingest time.
     With ``state_path`` each sensor's last values are kept per batch and seed
-    the next batch, so fills and deltas continue across micro-batches. The
-    processing time is taken once per batch on the driver, so a re-run batch
-    stamps the same time.
+    the next batch, so fills and deltas continue across micro-batches; a late
+    reading never replaces newer values. The processing time is taken once per
+    attempt at a batch; a batch that is already stored keeps its first time.
     """
 
     curated_table: str
@@ -203,10 +202,8 @@ class CurationSink:
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if self.state_path is None or batch_id == 0:
             return None
-        try:
-            return spark.read.schema(C.state_schema()).parquet(f"{self.state_path}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            return None
+        # Without the state of the batch before, values would silently start anew: let the read fail.
+        return spark.read.schema(C.state_schema()).parquet(f"{self.state_path}/batch_id={batch_id - 1}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -8,6 +8,8 @@ function takes (spark, folder of stored tables) and returns the run's result.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ from telemetra.sources.topics import TopicEndpoint, land_topic, read_messages, r
 from telemetra.streaming import jobs as J
 from telemetra.streaming.sinks import BatchTable
 
-# Segment files a stored topic is landed as; with one segment per trigger this many micro-batches.
-SEGMENTS = 6
+#: A stored topic is replayed in about this many micro-batches.
+REPLAYED_BATCHES = 6
 
 
-def _landed(spark: SparkSession, root: str, topic: str, run: str) -> TopicEndpoint:
-    folder = land_topic(read_table(spark, root, topic), f"{run}/{topic}", SEGMENTS)
-    return TopicEndpoint.files(folder)
+def _landed(spark: SparkSession, root: str, topic: str, run: str) -> tuple[TopicEndpoint, int]:
+    """The topic as segment files, as many as its scan has splits, and how many make a micro-batch."""
+    messages = read_table(spark, root, topic)
+    per_batch = ceil(messages.rdd.getNumPartitions() / REPLAYED_BATCHES)
+    folder = land_topic(messages, f"{run}/{topic}", REPLAYED_BATCHES * per_batch)
+    return TopicEndpoint.files(folder), per_batch
 
 
 def _sinked(spark: SparkSession, endpoint: TopicEndpoint, sink: str) -> DataFrame:
@@ -34,11 +39,11 @@ def _sinked(spark: SparkSession, endpoint: TopicEndpoint, sink: str) -> DataFram
 
 
 def stream_source_run(spark: SparkSession, root: str) -> DataFrame:
-    """Read the raw topic as a stream from its earliest message, one segment per trigger, and keep every envelope."""
+    """Read the raw topic as a stream from its earliest message, in micro-batches, and keep every envelope."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-source")
-    raw = _landed(spark, root, RAW_TOPIC, run)
-    stream = read_stream(spark, raw, max_per_trigger=1)
+    raw, per_batch = _landed(spark, root, RAW_TOPIC, run)
+    stream = read_stream(spark, raw, max_per_trigger=per_batch)
     out = f"{run}/envelopes"
     w = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{run}/checkpoints/source")
     J.Job([start(w)]).wait()
@@ -53,9 +58,9 @@ def stream_validate_run(spark: SparkSession, root: str) -> DataFrame:
     """Validate the raw topic as a stream; every message lands in the cleaned or dead-letter output."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-validate")
-    raw = _landed(spark, root, RAW_TOPIC, run)
+    raw, per_batch = _landed(spark, root, RAW_TOPIC, run)
     cleaned, dlq = _validation_outputs(run)
-    J.validation_job(spark, raw, cleaned, dlq, f"{run}/checkpoints", max_per_trigger=2).wait()
+    J.validation_job(spark, raw, cleaned, dlq, f"{run}/checkpoints", max_per_trigger=2 * per_batch).wait()
     return _sinked(spark, cleaned, "cleaned").unionByName(_sinked(spark, dlq, "dlq"))
 
 
@@ -63,12 +68,12 @@ def stream_resume_run(spark: SparkSession, root: str) -> DataFrame:
     """Stop the validation stream after a committed micro-batch, restart it from its checkpoints."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-resume")
-    raw = _landed(spark, root, RAW_TOPIC, run)
+    raw, per_batch = _landed(spark, root, RAW_TOPIC, run)
     cleaned, dlq = _validation_outputs(run)
     checkpoints = f"{run}/checkpoints"
-    first = J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=1, available_now=False)
+    first = J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=per_batch, available_now=False)
     J.run_until_committed(first, batches=1)
-    J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=1).wait()
+    J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=per_batch).wait()
     return _sinked(spark, cleaned, "cleaned").unionByName(_sinked(spark, dlq, "dlq"))
 
 
@@ -76,12 +81,12 @@ def stream_sink_run(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings encoded and appended to an output folder, across a stop and a restart."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-sink")
-    raw = _landed(spark, root, RAW_TOPIC, run)
+    raw, per_batch = _landed(spark, root, RAW_TOPIC, run)
     cleaned, dlq = _validation_outputs(run)
     checkpoints = f"{run}/checkpoints"
-    first = J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=1, available_now=False)
+    first = J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=per_batch, available_now=False)
     J.run_until_committed(first, batches=1)
-    J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=1).wait()
+    J.validation_job(spark, raw, cleaned, dlq, checkpoints, max_per_trigger=per_batch).wait()
     return read_messages(spark, cleaned).select(F.col("value").cast("string").alias("value"))
 
 
@@ -89,9 +94,9 @@ def stream_validate_typed_run(spark: SparkSession, root: str) -> DataFrame:
     """The older typed profile as a stream: only valid readings are published."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-validate-typed")
-    raw = _landed(spark, root, RAW_TOPIC, run)
+    raw, per_batch = _landed(spark, root, RAW_TOPIC, run)
     cleaned = TopicEndpoint.files(f"{run}/sensor_cleaned")
-    J.typed_validation_job(spark, raw, cleaned, f"{run}/checkpoints", max_per_trigger=2).wait()
+    J.typed_validation_job(spark, raw, cleaned, f"{run}/checkpoints", max_per_trigger=2 * per_batch).wait()
     return read_messages(spark, cleaned).select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
@@ -103,9 +108,9 @@ def stream_alerts_run(spark: SparkSession, root: str) -> DataFrame:
     """Alerts from the cleaned topic as a stream: published as messages and stored in the alerts table."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-alerts")
-    cleaned = _landed(spark, root, CLEANED_TOPIC, run)
+    cleaned, per_batch = _landed(spark, root, CLEANED_TOPIC, run)
     table = f"{run}/alerts_table"
-    J.alert_job(spark, cleaned, TopicEndpoint.files(f"{run}/sensor_alerts"), table, f"{run}/checkpoints", max_per_trigger=2).wait()
+    J.alert_job(spark, cleaned, TopicEndpoint.files(f"{run}/sensor_alerts"), table, f"{run}/checkpoints", max_per_trigger=2 * per_batch).wait()
     return _alert_table_rows(spark, table)
 
 
@@ -113,13 +118,13 @@ def idempotent_batch_sink_run(spark: SparkSession, root: str) -> DataFrame:
     """Alert micro-batches stored per batch number; a committed batch is delivered again and adds no rows."""
     use_utc(spark)
     run = new_run_dir(spark, "idempotent-sink")
-    cleaned = _landed(spark, root, CLEANED_TOPIC, run)
+    cleaned, per_batch = _landed(spark, root, CLEANED_TOPIC, run)
     table = f"{run}/alerts_table"
     checkpoints = f"{run}/checkpoints"
     alerts_topic = TopicEndpoint.files(f"{run}/sensor_alerts")
-    J.alert_job(spark, cleaned, alerts_topic, table, checkpoints, max_per_trigger=2).wait()
+    J.alert_job(spark, cleaned, alerts_topic, table, checkpoints, max_per_trigger=2 * per_batch).wait()
     replayed = J.forget_last_commit(spark, f"{checkpoints}/alerts_table")
-    J.alert_job(spark, cleaned, alerts_topic, table, checkpoints, max_per_trigger=2).wait()
+    J.alert_job(spark, cleaned, alerts_topic, table, checkpoints, max_per_trigger=2 * per_batch).wait()
     if replayed is None:
         raise RuntimeError("no committed micro-batch to deliver again")
     return _alert_table_rows(spark, table).drop("partition", "offset")
@@ -128,10 +133,10 @@ def idempotent_batch_sink_run(spark: SparkSession, root: str) -> DataFrame:
 def _curation_run(spark: SparkSession, root: str, name: str, carry_state: bool) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, name)
-    cleaned = _landed(spark, root, CLEANED_TOPIC, run)
+    cleaned, per_batch = _landed(spark, root, CLEANED_TOPIC, run)
     table = f"{run}/curated_table"
     metrics = TopicEndpoint.files(f"{run}/sensor_metrics")
-    J.curation_job(spark, cleaned, table, metrics, f"{run}/checkpoints", carry_state=carry_state, max_per_trigger=1).wait()
+    J.curation_job(spark, cleaned, table, metrics, f"{run}/checkpoints", carry_state=carry_state, max_per_trigger=per_batch).wait()
     return BatchTable(table).read(spark)
 
 
@@ -149,7 +154,7 @@ def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole chain: validate, then alert and curate the cleaned output; return the stored alerts."""
     use_utc(spark)
     run = new_run_dir(spark, "end-to-end")
-    raw = _landed(spark, root, RAW_TOPIC, run)
+    raw, per_batch = _landed(spark, root, RAW_TOPIC, run)
     cleaned, dlq = _validation_outputs(run)
     checkpoints = f"{run}/checkpoints"
     J.validation_job(spark, raw, cleaned, dlq, checkpoints).wait()

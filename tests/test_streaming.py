@@ -131,7 +131,7 @@ def test_jdbc_alert_job_appends_every_micro_batch(spark, root):
     from telemetra.sources.jdbc import JdbcConfig
 
     run = new_run_dir(spark, "jdbc-wiring")
-    cleaned = R._landed(spark, root, CLEANED_TOPIC, run)
+    cleaned, _ = R._landed(spark, root, CLEANED_TOPIC, run)
     table = BatchTable(f"{run}/alerts")
     config = JdbcConfig("jdbc:postgresql://db.example:5432/telemetry", "alerts")
     J.jdbc_alert_job(spark, cleaned, config, f"{run}/ck", max_per_trigger=2, available_now=True, sink=table).wait()
@@ -141,7 +141,7 @@ def test_jdbc_alert_job_appends_every_micro_batch(spark, root):
 
 def test_a_job_ends_when_any_query_fails(spark, root):
     run = new_run_dir(spark, "job-failure")
-    raw = R._landed(spark, root, RAW_TOPIC, run)
+    raw, _ = R._landed(spark, root, RAW_TOPIC, run)
     stream = validate_messages(J.read_stream(spark, raw))
 
     def broken(batch, batch_id):
