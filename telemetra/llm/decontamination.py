@@ -58,6 +58,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     best share of equal words over ``WINDOW_WORDS`` aligned words, or over the
     whole item if it is shorter) and ``word`` (where that window starts, from 1).
     Null texts, and items with fewer words than the shortest mask, match nothing.
+    Items of fewer than 14 words are sure to be found only where no word was
+    replaced: too few places are left for a mask to avoid the replaced word.
 
     Documents are never shuffled: the benchmark's hashes go to every executor, in
     blocks of a fixed size, each block against all documents.
