@@ -161,8 +161,11 @@ def train_language_model(labelled: DataFrame, per_language: int = 300, sample_ch
     by a hash of their ids, and of each one stretch of ``sample_chars``.
     """
     known = labelled.filter("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    chosen = known.select("doc_id", "lang")
+    # First within parts of each language, so that no task sees more than a few thousand rows of a common one.
+    for part in (F.pmod(F.xxhash64("doc_id"), F.lit(16)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).drop("place")
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - sample_chars, F.lit(1))) + 1
     sample = (
         known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
