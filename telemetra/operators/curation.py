@@ -8,14 +8,16 @@ three-valued OR; stamp the processing time.
 
 Layout for scale. A series is ordered per sensor, and one sensor may hold a
 large share of all readings, so rows are never grouped by sensor alone.
-Readings are cut into *segments* (sensor, event-time slice, an hour by
+Readings are cut into *segments* (sensor, event-time slice, a minute by
 default) and all row-level work runs per segment, after one exchange:
 
 1. ``repartition`` by segment; deduplicate and window inside the partitions.
+   Readings without an event time have no slice; they are spread by their
+   place in the input instead, and the first of each sensor is chosen in step 2.
 2. A per-segment summary (one row per segment: its last filled values) is
    windowed per sensor to give each segment the values carried in from the
-   sensor's earlier segments. The summary is orders of magnitude smaller than
-   the readings.
+   sensor's earlier segments. A sensor has at most one summary row per slice,
+   however many readings it sends.
 3. The carried values join back on the segment key; the readings side keeps
    its partitioning, and adaptive execution broadcasts the summary side when
    its measured size allows.
@@ -40,6 +42,12 @@ from telemetra.rules import ANOMALY_COLUMN, DEFAULT_PROFILE, INGEST_COLUMN, Prof
 
 _SEG_KEY = "_seg_key"
 _ROW = "_row"
+_PLACE = "_place"
+#: Width of an event-time slice, a unit of ``date_trunc``. One sensor's readings of one slice are
+#: held by one task: about 500 MB a minute for a sensor that sends 10 TB in two weeks.
+SEGMENT = "minute"
+#: Parts over which a sensor's readings without an event time are spread.
+_TIMELESS_PARTS = 4096
 _KIND = "_kind"
 
 # Columns of a carried state: the sensor and the last known value of each measurement.
@@ -76,12 +84,12 @@ def dedup_readings(
     return df.withColumn("_first", first).filter(F.col("_first") == 1).drop("_first")
 
 
-def forward_fill(df: DataFrame, profile: Profile = DEFAULT_PROFILE, segment: str = "hour") -> DataFrame:
+def forward_fill(df: DataFrame, profile: Profile = DEFAULT_PROFILE, segment: str = SEGMENT) -> DataFrame:
     """Fill each NULL measurement from the sensor's latest earlier non-NULL one; no rows change count."""
     return curate_series(df, profile=profile, segment=segment, stages=("fill",))[0]
 
 
-def step_deltas(filled: DataFrame, profile: Profile = DEFAULT_PROFILE, segment: str = "hour") -> DataFrame:
+def step_deltas(filled: DataFrame, profile: Profile = DEFAULT_PROFILE, segment: str = SEGMENT) -> DataFrame:
     """Absolute change from the sensor's previous row, per measurement (input already filled)."""
     return curate_series(filled, profile=profile, segment=segment, stages=("delta",))[0]
 
@@ -111,7 +119,7 @@ def stamp_ingest(df: DataFrame, clock: datetime | str | None = None) -> DataFram
 def curate_series(
     readings: DataFrame,
     profile: Profile = DEFAULT_PROFILE,
-    segment: str = "hour",
+    segment: str = SEGMENT,
     state: DataFrame | None = None,
     stages: Sequence[str] = ("fill", "delta"),
 ) -> tuple[DataFrame, DataFrame]:
@@ -143,13 +151,20 @@ def curate_series(
     last_in_segment = [
         F.max_by(F.col(m), F.when(F.col(m).isNotNull(), ordering) if fill else ordering).alias(m) for m in measures
     ]
-    summary = rows.groupBy(_SEG_KEY, key).agg(*last_in_segment).select(
+    place = [_PLACE] if _PLACE in readings.columns else []
+    summary = rows.groupBy(_SEG_KEY, key, *place).agg(*last_in_segment).select(
         F.col(key),
         F.when(F.col(f"{_SEG_KEY}.s").isNull(), F.lit(1)).otherwise(F.lit(2)).alias(_KIND),
         F.col(f"{_SEG_KEY}.s").alias("_s"),
         F.col(_SEG_KEY),
+        *place,
         *measures,
     )
+    if place:
+        # Each part of a sensor's readings without a time kept one; only the first of those stays.
+        first = F.min(_PLACE).over(Window.partitionBy(key))
+        summary = summary.withColumn("_first", first).filter((F.col(_KIND) == 2) | (F.col(_PLACE) == F.col("_first")))
+        summary = summary.drop(_PLACE, "_first")
 
     local = {f"_f_{m}": (F.last(m, ignorenulls=True).over(w_run) if fill else F.col(m)) for m in measures}
     local[_ROW] = F.row_number().over(w_seq)
@@ -173,9 +188,10 @@ def curate_series(
     )
     carry = carried.filter(F.col(_KIND) > 0).select(_SEG_KEY, *[f"_c_{m}" for m in measures])
 
-    joined = rows.join(carry, on=_SEG_KEY, how="left")
+    # Every segment that stays has a row in ``carry``.
+    joined = rows.join(carry, on=_SEG_KEY)
     out_cols = []
-    for c in readings.columns:
+    for c in readings.drop(_PLACE).columns:
         if c in measures:
             out_cols.append((F.coalesce(f"_f_{c}", f"_c_{c}") if fill else F.col(c)).alias(c))
         else:
@@ -210,32 +226,36 @@ def _is_partitioned_by_segment(df: DataFrame) -> bool:
 
 def dedup_in_segments(
     readings: DataFrame,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     profile: Profile = DEFAULT_PROFILE,
-    segment: str = "hour",
+    segment: str = SEGMENT,
 ) -> DataFrame:
     """Deduplicate inside (sensor, event-time slice) partitions, keeping the segment key.
 
-    The survivor of each (sensor, event time) is the first by ``order``. The
+    The survivor of each (sensor, event time) is the first by the columns of
+    ``order``. Of readings without an event time several may survive here, with
+    their place in that order; ``curate_series`` keeps the first of them. The
     result keeps ``_seg_key`` and its partitioning, so the series steps that
     follow (fill, deltas) run in the same partitions without another exchange,
     sharing one sort.
     """
     key, time = profile.key, profile.time
     measures = profile.measurement_names
-    seg = _segment_of(F.col(time), segment)
-    keyed = readings.withColumn(_SEG_KEY, F.struct(F.col(key).alias("k"), seg.alias("s"))).repartition(_SEG_KEY)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    first = F.row_number().over(Window.partitionBy(_SEG_KEY, time).orderBy(*order_cols))
-    return keyed.withColumn("_dup", first).filter(F.col("_dup") == 1).select(_SEG_KEY, key, time, *measures)
+    timeless = F.col(time).isNull()
+    part = F.when(timeless, F.pmod(F.xxhash64(*order), F.lit(_TIMELESS_PARTS)))
+    seg = F.struct(F.col(key).alias("k"), _segment_of(F.col(time), segment).alias("s"), part.alias("part"))
+    keyed = readings.withColumn(_SEG_KEY, seg).repartition(_SEG_KEY)
+    first = F.row_number().over(Window.partitionBy(_SEG_KEY, time).orderBy(*order))
+    kept = keyed.withColumn("_dup", first).filter(F.col("_dup") == 1)
+    return kept.select(_SEG_KEY, F.when(timeless, F.struct(*order)).alias(_PLACE), key, time, *measures)
 
 
 def curate_readings(
     readings: DataFrame,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     profile: Profile = DEFAULT_PROFILE,
     clock: datetime | str | None = None,
-    segment: str = "hour",
+    segment: str = SEGMENT,
     state: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Curate typed readings as one batch.

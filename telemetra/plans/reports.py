@@ -9,13 +9,12 @@
   longer than a limit, the problems the older alerts table records as
   ``connectivity``.
 
-All three are partial aggregations; their outputs are small summaries.
+All are partial aggregations; their outputs are small summaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from telemetra.plans.readings import validate_messages
@@ -59,28 +58,26 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
 SILENCE_SECONDS = 3600
 
 
-def connectivity_gaps(curated: DataFrame, min_seconds: int = SILENCE_SECONDS, segment: str = "day") -> DataFrame:
-    """Silences longer than ``min_seconds`` between a sensor's consecutive distinct reading times.
+def connectivity_gaps(curated: DataFrame, min_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Silences longer than ``min_seconds`` (1 or more) between a sensor's consecutive reading times.
 
-    Rows are cut into (sensor, event-time slice) segments so a busy sensor is
-    spread over many tasks; each segment's first reading is compared with the
-    latest time of the sensor's earlier segments, taken from a one-row-per-
-    segment summary. Returns ``sensor_id, gap_start, gap_end, gap_seconds``.
+    Time is cut into slices of ``min_seconds``, so no such silence lies within
+    one. The first and last reading of every slice are all that is needed, and
+    they are found before anything is exchanged. Returns ``sensor_id,
+    gap_start, gap_end, gap_seconds``.
     """
-    times = curated.select("sensor_id", "timestamp").filter(F.col("timestamp").isNotNull())
-    seg = F.struct(F.col("sensor_id").alias("k"), F.date_trunc(segment, F.col("timestamp")).alias("s"))
-    # One exchange by segment; repeated reading times are dropped inside those partitions.
-    keyed = times.withColumn("_seg", seg).repartition("_seg").dropDuplicates(["_seg", "sensor_id", "timestamp"])
-    w = Window.partitionBy("_seg").orderBy("timestamp")
-    rows = keyed.withColumn("_prev", F.lag("timestamp").over(w))
-    summary = keyed.groupBy("_seg", "sensor_id").agg(F.max("timestamp").alias("_last"))
-    before = Window.partitionBy("sensor_id").orderBy(F.col("_seg.s")).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.withColumn("_carried", F.max("_last").over(before)).select("_seg", "_carried")
-    joined = rows.join(carry, "_seg", "left")
-    start = F.coalesce(F.col("_prev"), F.col("_carried"))
-    seconds = (F.unix_micros(F.col("timestamp").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / F.lit(1000000)
-    gaps = joined.select("sensor_id", start.alias("gap_start"), F.col("timestamp").alias("gap_end"), seconds.cast(T.DoubleType()).alias("gap_seconds"))
-    return gaps.filter(F.col("gap_seconds") > F.lit(min_seconds))
+    if min_seconds < 1:
+        raise ValueError("min_seconds must be at least 1")
+    micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    edges = (
+        curated.filter(F.col("timestamp").isNotNull())
+        .groupBy("sensor_id", F.floor(micros / F.lit(min_seconds * 1_000_000)).alias("slice"))
+        .agg(F.min("timestamp").alias("gap_end"), F.max("timestamp").alias("last"))
+    )
+    before = F.lag("last").over(Window.partitionBy("sensor_id").orderBy("slice"))
+    gaps = edges.select("sensor_id", before.alias("gap_start"), "gap_end")
+    start, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("gap_start", "gap_end"))
+    return gaps.withColumn("gap_seconds", (end - start) / F.lit(1_000_000)).filter(F.col("gap_seconds") > min_seconds)
 
 
 def connectivity_gaps_job(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def with_wall_clock_time(curated: DataFrame) -> DataFrame:
     return curated.withColumn("timestamp", utc_wall_clock(F.col("timestamp"))).select(*C.CURATED_COLUMNS)
 
 
-def curate_messages(typed: DataFrame, clock=FIXED_CLOCK, segment: str = "hour") -> DataFrame:
+def curate_messages(typed: DataFrame, clock=FIXED_CLOCK, segment: str = C.SEGMENT) -> DataFrame:
     """Curate typed validated-topic readings (with envelope order columns) as one batch."""
     curated, _ = C.curate_readings(typed, MESSAGE_ORDER, clock=clock, segment=segment)
     return with_wall_clock_time(curated)
@@ -49,7 +49,7 @@ def curate_in_slices(
     folder: str,
     slice_days: int = 3,
     clock=FIXED_CLOCK,
-    segment: str = "hour",
+    segment: str = C.SEGMENT,
 ) -> DataFrame:
     """Curate a long history slice by slice in event time, with one pass's result.
 

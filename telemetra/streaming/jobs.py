@@ -45,30 +45,28 @@ CURATED_MESSAGE_MEMBERS = tuple(C.CURATED_COLUMNS)
 
 @dataclass
 class Job:
-    """The queries of one job; it ends when any of them ends."""
+    """The queries of one job.
+
+    A failure of any query ends the job. A ``continuous`` job, whose input never
+    ends, also ends when one of its queries is stopped; otherwise every query
+    first processes the input that is there.
+    """
 
     queries: list[StreamingQuery]
+    continuous: bool = False
+
+    def ended(self) -> bool:
+        """Whether no query runs any more; stops the others once the job is over, and raises a failure."""
+        over = [q for q in self.queries if not q.isActive]
+        failures = [q.exception() for q in over if q.exception() is not None]
+        if failures or (over and self.continuous):
+            self.stop()
+        if failures:
+            raise failures[0]
+        return not any(q.isActive for q in self.queries)
 
     def wait(self, timeout: float | None = None) -> None:
-        """Wait until every query has processed its available input.
-
-        If any query fails, the others are stopped and the failure is raised:
-        a job ends as soon as any of its queries ends abnormally.
-        """
-        deadline = None if timeout is None else time.monotonic() + timeout
-        pending = list(self.queries)
-        while pending:
-            for q in list(pending):
-                if not q.isActive:
-                    pending.remove(q)
-                    if q.exception() is not None:
-                        self.stop()
-                        raise q.exception()
-            if pending:
-                if deadline is not None and time.monotonic() > deadline:
-                    self.stop()
-                    raise TimeoutError("streaming job did not finish in time")
-                pending[0].awaitTermination(0.2)
+        run_all([self], timeout)
 
     def stop(self) -> None:
         for q in self.queries:
@@ -76,6 +74,19 @@ class Job:
                 q.stop()
 
 
+def run_all(jobs: Sequence[Job], timeout: float | None = None) -> None:
+    """Wait until every job has ended. If one fails or time runs out, all are stopped and the failure is raised."""
+    deadline = None if timeout is None else time.monotonic() + timeout
+    try:
+        while not all([job.ended() for job in jobs]):
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError("streaming jobs did not finish in time")
+            time.sleep(0.1)
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def validation_job(
     spark: SparkSession,
     raw: TopicEndpoint,
@@ -91,7 +102,7 @@ def validation_job(
     rejected, valid = V.split(validated)
     q_valid = start(write_stream(encode_readings(valid), cleaned, f"{checkpoints}/cleaned"), available_now)
     q_dlq = start(write_stream(encode_readings(rejected), dead_letters, f"{checkpoints}/dead_letters"), available_now)
-    return Job([q_valid, q_dlq])
+    return Job([q_valid, q_dlq], continuous=not available_now)
 
 
 def typed_validation_job(
@@ -106,7 +117,7 @@ def typed_validation_job(
     use_utc(spark)
     validated = validate_typed_messages(read_stream(spark, raw, max_per_trigger))
     q = start(write_stream(encode_typed_valid(validated), cleaned, f"{checkpoints}/cleaned_typed"), available_now)
-    return Job([q])
+    return Job([q], continuous=not available_now)
 
 
 def alert_rows_table(path: str) -> BatchTable:
@@ -137,7 +148,7 @@ def alert_job(
     table = alert_rows_table(alerts_table)
     w = alerts.writeStream.foreachBatch(_store_alerts(table)).option("checkpointLocation", f"{checkpoints}/alerts_table")
     q_tab = start(w, available_now)
-    return Job([q_pub, q_tab])
+    return Job([q_pub, q_tab], continuous=not available_now)
 
 
 # Columns of the relational alerts table, in order.
@@ -173,7 +184,7 @@ def jdbc_alert_job(
     )
     writer = sink or JdbcTable(config, JDBC_ALERT_COLUMNS, ALERT_TABLE_COLUMN_TYPES)
     w = rows.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoints}/alerts_jdbc")
-    return Job([start(w, available_now)])
+    return Job([start(w, available_now)], continuous=not available_now)
 
 
 def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
@@ -197,7 +208,7 @@ class CurationSink:
     metrics: TopicEndpoint
     state_path: str | None = None
     clock: dt.datetime | None = None
-    segment: str = "hour"
+    segment: str = C.SEGMENT
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if self.state_path is None or batch_id == 0:
@@ -235,7 +246,7 @@ def curation_job(
     typed = decode_typed_with_envelope(read_stream(spark, cleaned, max_per_trigger))
     sink = CurationSink(curated_table, metrics, f"{checkpoints}/curation_state" if carry_state else None, clock)
     w = typed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoints}/curation")
-    return Job([start(w, available_now)])
+    return Job([start(w, available_now)], continuous=not available_now)
 
 
 def run_until_committed(job: Job, batches: int = 1, timeout: float = 300.0) -> None:
@@ -253,11 +264,6 @@ def run_until_committed(job: Job, batches: int = 1, timeout: float = 300.0) -> N
     job.stop()
 
 
-def run_all(jobs: Sequence[Job], timeout: float | None = None) -> None:
-    for j in jobs:
-        j.wait(timeout)
-
-
 def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
     """Remove the newest commit entry this run's query wrote, so a restart delivers that batch again.
 

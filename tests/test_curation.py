@@ -216,3 +216,25 @@ def test_hot_sensor_is_spread_over_tasks(spark):
     assert sum(sizes.values()) == 6000
     assert hot >= 4
     assert max(sizes.values()) < 6000 / 3
+
+
+def test_one_busy_sensor_is_spread_within_an_hour(spark):
+    # Made-up readings of one sensor within one hour, and as many without a time.
+    ids = spark.range(40_000).withColumnRenamed("id", "seq")
+    hour = F.timestamp_seconds(F.lit(1_785_751_200) + F.col("seq") % 3600)
+    readings = ids.select(
+        F.lit(7).alias("sensor_id"), F.when(F.col("seq") % 2 == 0, hour).alias("timestamp"),
+        F.lit(20.0).alias("temperature"), F.lit(50.0).alias("humidity"), F.col("seq").cast("int").alias("co2"), "seq",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = C.dedup_in_segments(readings, ["seq"])
+        parts = kept.groupBy(F.spark_partition_id(), F.isnull("timestamp").alias("timeless")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for timeless in (True, False):
+        sizes = [row["count"] for row in parts if row.timeless == timeless]
+        assert max(sizes) < 0.4 * sum(sizes)
+    curated = C.curate_readings(readings, ["seq"])[0]
+    assert curated.count() == 1801
+    assert [row.co2 for row in curated.filter("timestamp is null").collect()] == [1]

@@ -3,6 +3,7 @@
 import pytest
 
 from telemetra.plans import alerts, dashboard, readings, series
+from telemetra.plans.store import CURATED_TABLE, read_table
 from tests.conftest import data_root
 
 
@@ -42,16 +43,14 @@ def test_validation_and_alerts_do_not_shuffle(spark):
     for df in (validate_messages(raw), encode_readings(validation.split_valid(validate_messages(raw))),
                alerting.threshold_alerts(decode_typed(cleaned))):
         assert "Exchange" not in plan_of(df)
-    # The table jobs only add a round-robin spread of single-split tables, never a keyed shuffle.
     for job in (readings.validate_readings_job, readings.encode_messages_job, alerts.threshold_alerts_job):
-        plan = plan_of(job(spark, root))
-        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+        assert "Exchange" not in plan_of(job(spark, root))
 
 
-def test_validation_filters_reach_the_scan(spark):
-    df = readings.validate_readings_job(spark, data_root("sf0.001")).select("partition", "offset")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "topic" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+def test_filters_and_columns_reach_the_scan(spark):
+    plan = plan_of(dashboard.sensor_series(read_table(spark, data_root("sf0.001"), CURATED_TABLE), 7))
+    assert "EqualTo(sensor_id,7)" in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
+    assert "anomaly" not in plan.split("ReadSchema: ")[1].split("\n")[0]
 
 
 def test_curation_shuffles_the_readings_once(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from telemetra.operators import alerting as A
 from telemetra.operators import validation as V
 from telemetra.plans import publishing as P
+from telemetra.plans.alerts import encode_alerts
 from telemetra.plans.readings import encode_readings, encode_typed_valid, round_trip, validate_messages, validate_typed_messages
 from telemetra.plans.series import FIXED_CLOCK, curate_messages
 from telemetra.plans.store import CLEANED_TOPIC, RAW_TOPIC, read_table
@@ -50,6 +51,17 @@ def test_resume_loses_and_repeats_nothing(spark, root):
     same(R.stream_resume_run(spark, root), batch_validation(spark, root))
 
 
+def test_a_stopped_stream_leaves_input_for_the_next_run(spark, root):
+    run = new_run_dir(spark, "stop-early")
+    raw, per_batch = R._landed(spark, root, RAW_TOPIC, run)
+    cleaned, dlq = R._validation_outputs(run)
+    J.run_until_committed(J.validation_job(spark, raw, cleaned, dlq, f"{run}/ck", max_per_trigger=per_batch, available_now=False))
+    valid = batch_validation(spark, root).filter("sink = 'cleaned'").count()
+    assert 0 < read_messages(spark, cleaned).count() < valid
+    J.validation_job(spark, raw, cleaned, dlq, f"{run}/ck").wait()
+    assert read_messages(spark, cleaned).count() == valid
+
+
 def test_stream_sink_and_source(spark, root):
     expected = batch_validation(spark, root).filter("sink = 'cleaned'").select("value")
     same(R.stream_sink_run(spark, root), expected)
@@ -72,6 +84,15 @@ def test_stream_alerts_equal_batch_and_replay_adds_nothing(spark, root):
     same(R.idempotent_batch_sink_run(spark, root), expected.drop("partition", "offset"))
 
 
+def test_alerts_are_published_as_messages(spark, root):
+    run = new_run_dir(spark, "alerts-topic")
+    cleaned, _ = R._landed(spark, root, CLEANED_TOPIC, run)
+    topic = TopicEndpoint.files(f"{run}/sensor_alerts")
+    J.alert_job(spark, cleaned, topic, f"{run}/table", f"{run}/ck").wait()
+    expected = encode_alerts(A.threshold_alerts(decode_typed(read_table(spark, root, CLEANED_TOPIC))))
+    same(read_messages(spark, topic).select(F.col("value").cast("string")), expected.select("value"))
+
+
 def test_end_to_end_alerts(spark, root):
     valid = V.split_valid(validate_messages(read_table(spark, root, RAW_TOPIC)))
     alerts = A.threshold_alerts(round_trip(valid)).select(
@@ -95,7 +116,8 @@ def test_curate_publish_table_equals_messages(spark, root):
     same(published, messages)
 
 
-def test_curation_stream_carries_state_across_micro_batches(spark):
+@pytest.mark.parametrize("carry", [True, False])
+def test_curation_stream_with_and_without_carried_values(spark, carry):
     # Readings made up for the test: two sensors over three hours, each hour one file.
     t0 = dt.datetime(2026, 8, 3, 10)
     folder = f"{new_run_dir(spark, 'carry-test')}/cleaned"
@@ -117,9 +139,14 @@ def test_curation_stream_carries_state_across_micro_batches(spark):
     run = new_run_dir(spark, "carry-run")
     table = f"{run}/curated"
     J.curation_job(spark, TopicEndpoint.files(folder), table, TopicEndpoint.files(f"{run}/metrics"), f"{run}/ck",
-                   carry_state=True, clock=FIXED_CLOCK, max_per_trigger=1).wait()
+                   carry_state=carry, clock=FIXED_CLOCK, max_per_trigger=1).wait()
     streamed = BatchTable(table).read(spark)
-    whole = curate_messages(decode_typed_with_envelope(spark.read.parquet(folder)))
+    typed = decode_typed_with_envelope(spark.read.parquet(folder))
+    whole = curate_messages(typed)
+    if not carry:  # Every micro-batch starts anew.
+        hours = [curate_messages(typed.filter(F.hour("timestamp") == 10 + hour)) for hour in range(3)]
+        assert whole.exceptAll(hours[0].union(hours[1]).union(hours[2])).count() > 0
+        whole = hours[0].union(hours[1]).union(hours[2])
     assert spark.read.parquet(table).select("batch_id").distinct().count() == 3
     same(streamed, whole)
     metrics = read_messages(spark, TopicEndpoint.files(f"{run}/metrics"))
@@ -153,3 +180,30 @@ def test_a_job_ends_when_any_query_fails(spark, root):
     with pytest.raises(Exception):
         job.wait(timeout=120)
     assert not healthy.isActive and not failing.isActive
+
+
+def test_a_continuous_job_ends_when_one_query_is_stopped(spark):
+    run = new_run_dir(spark, "job-stop")
+    ticks = spark.readStream.format("rate").load()
+    queries = [ticks.writeStream.format("noop").option("checkpointLocation", f"{run}/{k}").start() for k in range(3)]
+    stopped, other, apart = queries
+    stopped.stop()
+    J.Job([stopped, other], continuous=True).wait(timeout=60)
+    assert not other.isActive and apart.isActive
+    with pytest.raises(TimeoutError):
+        J.Job([apart], continuous=True).wait(timeout=0.5)
+    assert not apart.isActive
+
+
+def test_a_failure_in_any_job_is_seen_while_others_run(spark):
+    run = new_run_dir(spark, "jobs-failure")
+    ticks = spark.readStream.format("rate").load()
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    healthy = ticks.writeStream.format("noop").option("checkpointLocation", f"{run}/ok").start()
+    failing = ticks.writeStream.foreachBatch(broken).option("checkpointLocation", f"{run}/bad").start()
+    with pytest.raises(Exception, match="sink unavailable"):
+        J.run_all([J.Job([healthy], continuous=True), J.Job([failing], continuous=True)], timeout=120)
+    assert not healthy.isActive
