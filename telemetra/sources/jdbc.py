@@ -73,14 +73,12 @@ class JdbcTable:
 def read_jdbc_table(
     spark: SparkSession,
     config: JdbcConfig,
-    partition_column: str | None = None,
-    lower: int | None = None,
-    upper: int | None = None,
-    partitions: int | None = None,
+    partition_column: str,
+    lower: int,
+    upper: int,
+    partitions: int,
 ) -> DataFrame:
-    """Read a whole JDBC table in parallel: ranges of ``partition_column`` become tasks."""
-    if partition_column is None:
-        return spark.read.jdbc(config.url, config.table, properties=config.properties())
+    """Read a whole JDBC table in parallel: ``partitions`` ranges of ``partition_column`` become tasks."""
     return spark.read.jdbc(
         config.url,
         config.table,
