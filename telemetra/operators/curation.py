@@ -250,6 +250,17 @@ def dedup_in_segments(
     return kept.select(_SEG_KEY, F.when(timeless, F.struct(*order)).alias(_PLACE), key, time, *measures)
 
 
+def segmented_readings(
+    readings: DataFrame, order: Sequence[str], profile: Profile = DEFAULT_PROFILE, segment: str = SEGMENT
+) -> tuple[DataFrame, str]:
+    """One reading per (sensor, event time), exchanged by (sensor, time slice), and the name of the slice column.
+
+    Windows and groups within that column need no further exchange.
+    ``readings`` all have an event time.
+    """
+    return dedup_in_segments(readings, order, profile, segment).drop(_PLACE), _SEG_KEY
+
+
 def curate_readings(
     readings: DataFrame,
     order: Sequence[str],

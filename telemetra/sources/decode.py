@@ -13,7 +13,7 @@ an array, a leading byte-order mark, trailing text) decodes to NULL fields.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,20 @@ def decode_text_fields(text: Column, names: list[str]) -> Column:
     return F.when(_one_object(text), F.from_json(text, schema, _STRICT))
 
 
-def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def misspelt_field(text: Column, name: str) -> Column:
+    """For an object without a member ``name``: the text of the first member whose name differs in letter case only."""
+    names = F.when(_one_object(text), F.json_object_keys(text))
+    members = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
+    found = F.get(F.filter(members, lambda member: F.lower(member["key"]) == name), F.lit(0))["value"]
+    return F.when(~F.array_contains(names, name), _as_written(text, f"(?i:{name})", found))
+
+
+def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Sequence[str] = ()) -> DataFrame:
     """Leniently decode raw messages: the reading's fields as text.
 
-    Returns ``partition, offset, kafka_timestamp`` and the profile's fields
-    (``sensor_id, timestamp, temperature, humidity, co2``), all strings.
+    Returns ``partition, offset, kafka_timestamp``, the columns of ``keep`` and
+    the profile's fields (``sensor_id, timestamp, temperature, humidity, co2``),
+    all strings.
     """
     text = F.col("value").cast("string")
     d = decode_text_fields(text, profile.fields)
@@ -65,12 +74,14 @@ def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
             "partition",
             "offset",
             F.col("timestamp").alias(profile.broker_time),
+            *keep,
             text.alias("_text"),
             d.alias("_d"),
         ).select(
             "partition",
             "offset",
             profile.broker_time,
+            *keep,
             *[_as_written(F.col("_text"), f, F.col(f"_d.{f}")).alias(f) for f in profile.fields],
         )
     )
@@ -163,5 +174,6 @@ __all__ = [
     "decode_typed",
     "decode_typed_with_envelope",
     "iso_instant",
+    "misspelt_field",
     "typed_fields",
 ]

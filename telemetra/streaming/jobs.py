@@ -262,24 +262,3 @@ def run_until_committed(job: Job, batches: int = 1, timeout: float = 300.0) -> N
             raise TimeoutError("no micro-batch committed in time")
         time.sleep(0.05)
     job.stop()
-
-
-def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
-    """Remove the newest commit entry this run's query wrote, so a restart delivers that batch again.
-
-    Returns the batch number that will be delivered again, or None when nothing
-    was committed. This is how a failure between a sink's write and the
-    stream's commit is reproduced.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = commits.getFileSystem(conf)
-    if not fs.exists(commits):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit()]
-    if not ids:
-        return None
-    last = max(ids)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/{last}"), False)
-    return last

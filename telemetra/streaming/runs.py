@@ -115,18 +115,15 @@ def stream_alerts_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idempotent_batch_sink_run(spark: SparkSession, root: str) -> DataFrame:
-    """Alert micro-batches stored per batch number; a committed batch is delivered again and adds no rows."""
+    """Alert micro-batches stored per batch number; a second job without the first one's checkpoints delivers
+    every batch again and adds no rows."""
     use_utc(spark)
     run = new_run_dir(spark, "idempotent-sink")
     cleaned, per_batch = _landed(spark, root, CLEANED_TOPIC, run)
     table = f"{run}/alerts_table"
-    checkpoints = f"{run}/checkpoints"
-    alerts_topic = TopicEndpoint.files(f"{run}/sensor_alerts")
-    J.alert_job(spark, cleaned, alerts_topic, table, checkpoints, max_per_trigger=2 * per_batch).wait()
-    replayed = J.forget_last_commit(spark, f"{checkpoints}/alerts_table")
-    J.alert_job(spark, cleaned, alerts_topic, table, checkpoints, max_per_trigger=2 * per_batch).wait()
-    if replayed is None:
-        raise RuntimeError("no committed micro-batch to deliver again")
+    for attempt in ("first", "again"):
+        alerts = TopicEndpoint.files(f"{run}/{attempt}/sensor_alerts")
+        J.alert_job(spark, cleaned, alerts, table, f"{run}/{attempt}/checkpoints", max_per_trigger=2 * per_batch).wait()
     return _alert_table_rows(spark, table).drop("partition", "offset")
 
 

@@ -14,8 +14,10 @@ import telemetra.plans as plans_pkg
 SQL_DIR = Path(plans_pkg.__file__).parent
 
 
-def library_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+def library_sql(name: str, over: str | None = None) -> str:
+    """A query's reference SQL; ``over`` names the one whose answer it reads as a view."""
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    return f"WITH {over} AS (\n{library_sql(over)}) SELECT * FROM (\n{sql})" if over else sql
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
