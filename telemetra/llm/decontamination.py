@@ -40,7 +40,11 @@ def _mask_keys(words: Column, place: Column) -> Column:
 
 
 def _benchmark_hashes(benchmark: DataFrame) -> DataFrame:
-    """Every masked hash of every item, with the window of words around it that must match."""
+    """Every masked hash of every item, with the window of words around it that must match.
+
+    Equal windows of an item count once, so text that repeats within an item and
+    within a document gives no hit for every pair of repeats.
+    """
     items = computed_once(benchmark.select("item_id", word_hashes().alias("words")).distinct())
     placed = items.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))).alias("at"))
     seeds = placed.select("*", F.explode(_mask_keys(F.col("words"), F.col("at"))).alias("key")).filter("key is not null")
@@ -48,7 +52,7 @@ def _benchmark_hashes(benchmark: DataFrame) -> DataFrame:
     start = F.least(F.greatest(F.col("at") - WINDOW_WORDS // 3, F.lit(1)), latest)
     return seeds.select(
         "item_id", "key", (start - F.col("at")).alias("shift"), F.slice("words", start, WINDOW_WORDS).alias("expected")
-    )
+    ).distinct()
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
