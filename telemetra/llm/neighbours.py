@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from telemetra.llm.common import read_corpus_table, stored
 
 NEIGHBOURS = 10
-#: Vectors compared at once; larger leaves are split over several tasks.
+#: Vectors, and queries, compared in one task; a leaf that holds or is asked for more is split over several.
 LEAF_PART = 20_000
 
 
@@ -110,6 +110,15 @@ def _usable(vector: Column, size: int) -> Column:
     return F.coalesce((F.size(vector) == size) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _parts(counts: dict[int, int], tree: ClusterTree) -> Column:
+    """Into how many parts of at most about ``LEAF_PART`` rows a row's leaf is split, given ``counts`` of rows by leaf."""
+    return F.get(F.array(*(F.lit(-(-counts.get(leaf, 0) // LEAF_PART)) for leaf in range(tree.leaves))), F.col("leaf"))
+
+
+def _part_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -182,13 +191,15 @@ def nearest_vectors(
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table(list(map(pa.array, found, kinds)), names=["query_id", "vec_id", "score"])
 
-    parts = F.get(F.array(*(F.lit(-(-counts.get(leaf, 0) // LEAF_PART)) for leaf in range(tree.leaves))), F.col("leaf"))
-    own = rows.filter(is_query).dropDuplicates(["vec_id"]).mapInArrow(plan, "vec_id long, embedding array<double>, leaf int")
-    asked = own.filter(parts > 0).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    filed = index.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    met = asked.groupBy("leaf", "part").cogroup(filed.groupBy("leaf", "part")).applyInArrow(
-        search, "query_id long, vec_id long, score double"
+    asked = stored(
+        rows.filter(is_query).dropDuplicates(["vec_id"]).mapInArrow(plan, "vec_id long, embedding array<double>, leaf int"),
+        "vector-queries",
     )
+    parts, blocks = _parts(counts, tree), _parts(dict(asked.groupBy("leaf").count().collect()), tree)  # one row per leaf
+    cell = ["leaf", "part", "block"]
+    asked = asked.withColumn("block", _part_of(blocks)).filter(parts > 0).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    filed = index.withColumn("part", _part_of(parts)).filter(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = asked.groupBy(*cell).cogroup(filed.groupBy(*cell)).applyInArrow(search, "query_id long, vec_id long, score double")
     place = Window.partitionBy("query_id").orderBy("score", "vec_id")
     nearest = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(place))
     return nearest.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
