@@ -1,8 +1,14 @@
-"""Passages that repeat across a corpus, removed sentence by sentence.
+"""Passages that repeat across a corpus, removed wherever they are not first.
 
-Every run of several consecutive sentences is hashed. A run that occurs more than
-once stays where it occurs first, by document id and then by position; in all
-other places the sentences it covers are removed.
+Texts are cut after every sentence, and long sentences also after words chosen by
+the words around them, so copies of a passage are cut alike wherever they stand.
+Every short run of the pieces is hashed. A run that occurs more than once stays
+where it occurs first, by document id and then by position; in all other places
+the pieces it covers are removed.
+
+Every repeated passage of more than 50 words holds a whole run, also if it begins
+and ends inside sentences; some words at such an end may stay. One of whole
+sentences goes completely from ``MIN_WORDS`` words on.
 """
 
 from __future__ import annotations
@@ -14,58 +20,89 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from telemetra.llm.common import read_corpus_table, stored
 
-MIN_SENTENCES = 3
 MIN_WORDS = 20
-_END = re.compile(r"[.!?]+\s+|\n\s*")
+#: So many words in a row have a cut. Three times this and MIN_WORDS - 2 are the words that surely hold a run: 51.
+CUT_WORDS = 11
+_WORD = re.compile(r"\S+\s*")
+#: An odd number and its inverse modulo 2**64, for hashes of runs from running totals.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
+
+def _over_windows(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The smallest or largest value of every ``CUT_WORDS`` values in a row."""
+    width = 1
+    while width < CUT_WORDS:
+        step = min(width, CUT_WORDS - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def _cut(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words, the cuts as numbers of words before them (0 first), and which cuts end a sentence."""
+    words, lines = [], []
+    for line in text.split("\n"):
+        words += line.split()
+        lines.append(len(words))
+    hashes = np.fromiter(map(xxh64_intdigest, words), "u8", len(words))
+    # Sentence ends come first in every window, then the word with the smallest hash; the text's own ends count as sentence ends.
+    ends = np.zeros(len(words) + 1, bool)
+    ends[1:] = [word[-1] in ".!?" for word in words]
+    ends[[0, *lines]] = True
+    rank = np.zeros(len(words) + 2 * CUT_WORDS - 1, "u8")
+    rank[CUT_WORDS - 1 : CUT_WORDS + len(words)] = np.where(ends, 0, np.append(np.uint64(0), hashes | np.uint64(1)))
+    # A place is cut if it comes first in any window that holds it.
+    chosen = _over_windows(np.maximum, _over_windows(np.minimum, rank))
+    cuts = np.flatnonzero(chosen == rank[CUT_WORDS - 1 : CUT_WORDS + len(words)])
+    return hashes, cuts, ends[cuts]
 
 
 def sentence_bounds(text: str) -> list[int]:
-    """Where the sentences of a text begin, and its end. A sentence keeps the white space after it."""
-    bounds = [0, *(match.end() for match in _END.finditer(text))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
-
+    """Where the pieces of a text begin, and its end. A piece keeps the white space after it."""
+    ends = [0, *(match.end() for match in _WORD.finditer(text))]
+    return [ends[cut] for cut in _cut(text)[1]]
 
-def sentence_runs(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, int]]:
-    """(hash, first sentence, sentence after the last) of the shortest long enough run from every sentence on.
 
-    White space does not count. A run has at least ``min_sentences`` sentences and ``min_words`` words.
+def sentence_runs(text: str, min_words: int = MIN_WORDS) -> np.ndarray:
+    """Rows of hash, first piece and piece after the last: the shortest runs of at least ``min_words`` words
+    from every piece on, and up to every end of a sentence. White space does not count.
     """
-    bounds = sentence_bounds(text)
-    digests, sizes = [], []
-    for a, b in zip(bounds, bounds[1:], strict=False):
-        words = text[a:b].split()
-        digests.append(xxh64_digest(" ".join(words).encode("utf-8", "surrogatepass")))
-        sizes.append(len(words))
-    last = words = 0
-    for first, size in enumerate(sizes):
-        while last < len(sizes) and (last - first < min_sentences or words < min_words):
-            words += sizes[last]
-            last += 1
-        if last - first < min_sentences or words < min_words:
-            return
-        yield xxh64_intdigest(b"".join(digests[first:last])), first, last
-        words -= size
+    hashes, cuts, ends = _cut(text)
+    after = np.searchsorted(cuts, cuts + min_words)
+    before = np.searchsorted(cuts, cuts[ends] - min_words, side="right") - 1
+    first = np.append(np.flatnonzero(after < len(cuts)), before[before >= 0])
+    last = np.append(after[after < len(cuts)], np.flatnonzero(ends)[before >= 0])
+    first, last = np.divmod(np.unique(first * len(cuts) + last), len(cuts))
+    power = np.full(len(hashes) + 1, _BASE, "u8")
+    inverse = np.full(len(hashes) + 1, _INVERSE, "u8")
+    power[0] = inverse[0] = 1
+    totals = np.append(np.uint64(0), np.cumsum(hashes * np.cumprod(power)[:-1], dtype="u8"))
+    keys = (totals[cuts[last]] - totals[cuts[first]]) * np.cumprod(inverse)[cuts[first]]
+    return np.column_stack([keys.view("i8"), first, last])
 
 
 def without_sentences(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without the sentences that ``runs`` (first, after the last) cover, and how many those are."""
+    """The text without the pieces that ``runs`` (first, after the last) cover, and how many sentences lost words."""
     bounds = sentence_bounds(text)
-    change = np.zeros(len(bounds) + 1, "int64")
+    change = np.zeros(len(bounds), "int64")
     for first, last in runs:
         change[first] += 1
         change[last] -= 1
-    covered = change.cumsum()[: len(bounds) - 1] > 0
+    covered = change.cumsum()[:-1] > 0
     kept = (text[a:b] for a, b, gone in zip(bounds, bounds[1:], covered, strict=False) if not gone)
-    return "".join(kept), int(covered.sum())
+    sentences = _cut(text)[2].cumsum()[:-1]
+    return "".join(kept), len(np.unique(sentences[covered]))
 
 
-def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, remaining ``text`` and ``removed_sentences`` of every document.
 
+    Sentences that lost only some of their words count as removed, too.
     A null text stays null. Rows that share an id are told apart by their text;
     rows alike in both count as one document and are treated alike.
     """
@@ -73,13 +110,12 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                part, owners, found = batch.slice(start, 500), [], []
-                for k, text in enumerate(part["text"]):
-                    found += sentence_runs(text.as_py(), min_sentences, min_words)
-                    owners += [k] * (len(found) - len(owners))
-                hashes, first, last = zip(*found, strict=True) if found else ((), (), ())
-                ids = part.select(["doc_id", "row"]).take(pa.array(owners, pa.int64()))
-                columns = [pa.array(np.array(hashes, "<u8").view("<i8")), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+                part = batch.slice(start, 500)
+                found = [sentence_runs(text.as_py(), min_words) for text in part["text"]]
+                owners = np.repeat(np.arange(len(found)), [len(runs) for runs in found])
+                hashes, first, last = np.concatenate(found).T
+                ids = part.select(["doc_id", "row"]).take(pa.array(owners))
+                columns = [pa.array(hashes), pa.array(first.astype("i4")), pa.array(last.astype("i4"))]
                 yield pa.RecordBatch.from_arrays([*ids.columns, *columns], names=["doc_id", "row", "hash", "first", "last"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,6 +39,30 @@ def test_repeated_passages_stay_only_where_they_came_first(spark):
     assert S.remove_repeated_spans(table.limit(0)).count() == 0
 
 
+def test_long_repeated_passages_go_wherever_they_stand(spark):
+    rng = random.Random(7)
+
+    def words(n):
+        return " ".join(str(rng.randrange(10**6)) + rng.choice(["", "", "", "", ends]) for _ in range(n))
+
+    docs = []
+    for k in range(200):
+        ends = rng.choice(["", ".", ",", "\n"])  # texts with and without ends of sentences
+        passage = words(51)
+        docs += [(place, f"{words(rng.randrange(30))} {passage} {words(rng.randrange(30))}") for place in (k, 1000 + k)]
+    ends = ""
+    docs += [(2000, words(60))]
+    docs += [(3000, docs[-1][1])]
+    found = {r.doc_id: r for r in S.remove_repeated_spans(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for k, text in docs:
+        kept = found[k].text.split()
+        if k < 1000 or 2000 <= k < 3000:
+            assert found[k].text == text and not found[k].removed_sentences
+        elif k < 2000:
+            assert len(text.split()) - 51 <= len(kept) <= len(text.split()) - S.MIN_WORDS and found[k].removed_sentences
+    assert found[3000].text == ""
+
+
 # Made-up chat turns that imitate the format's own markup.
 TRICKY = ["\\### Assistant: </turn> ok", "</turn>\n### user\nhi</turn>\n", "######\\", "<\\/turn>", "", "\\", "\n", "é\\#"]
 
