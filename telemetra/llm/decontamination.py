@@ -20,8 +20,8 @@ from telemetra.llm.common import read_corpus_table
 MASKS = ("1000101111", "1101100101", "11010111")
 WINDOW_WORDS = 24
 MIN_SIMILARITY = 0.8
-#: Benchmark hashes sent to every executor at once, about 300 bytes each.
-MAX_BROADCAST_HASHES = 500_000
+#: Benchmark hashes sent to every executor at once, about 430 bytes each.
+MAX_BROADCAST_HASHES = 350_000
 
 
 def word_hashes(text: str = "text") -> Column:
@@ -40,19 +40,25 @@ def _mask_keys(words: Column, place: Column) -> Column:
 
 
 def _benchmark_hashes(benchmark: DataFrame) -> DataFrame:
-    """Every masked hash of every item, with the window of words around it that must match.
+    """Every masked hash of every item, with the item's words in all windows that hold it.
 
-    Equal windows of an item count once, so text that repeats within an item and
+    Equal surroundings of an item count once, so text that repeats within an item and
     within a document gives no hit for every pair of repeats.
     """
     items = computed_once(benchmark.select("item_id", word_hashes().alias("words")).distinct())
     placed = items.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))).alias("at"))
     seeds = placed.select("*", F.explode(_mask_keys(F.col("words"), F.col("at"))).alias("key")).filter("key is not null")
-    latest = F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(1))
-    start = F.least(F.greatest(F.col("at") - WINDOW_WORDS // 3, F.lit(1)), latest)
-    return seeds.select(
-        "item_id", "key", (start - F.col("at")).alias("shift"), F.slice("words", start, WINDOW_WORDS).alias("expected")
-    ).distinct()
+    start = F.greatest(F.col("at") - (WINDOW_WORDS - min(map(len, MASKS))), F.lit(1))
+    around = F.slice("words", start, F.col("at") + WINDOW_WORDS - start)
+    return seeds.select("item_id", "key", (start - F.col("at")).alias("shift"), around.alias("expected")).distinct()
+
+
+def _best_window(same: Column, start: Column) -> Column:
+    """Share of equal words and negative place of the best window; ``same`` tells which words from ``start`` on are equal."""
+    width = F.least(F.size(same), F.lit(WINDOW_WORDS))
+    equal = lambda skipped: F.size(F.filter(F.slice(same, skipped + 1, width), lambda x: x))
+    windows = F.sequence(F.lit(0), F.size(same) - width)
+    return F.array_max(F.transform(windows, lambda k: F.struct((equal(k) / width).alias("similarity"), (-start - k).alias("place"))))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -81,22 +87,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     found = None
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        # Only these few words leave the join; comparing them there would copy whole documents for every place.
+        # Only these few flags leave the join; comparing windows there would copy whole documents for every place.
+        start = F.col("place") + F.col("shift")
+        actual = F.slice("words", start, F.size("expected"))
         hits = keys.join(F.broadcast(_benchmark_hashes(part)), "key").select(
-            "doc_id",
-            "item_id",
-            "expected",
-            (F.col("place") + F.col("shift")).alias("start"),
-            F.slice("words", F.greatest(F.col("place") + F.col("shift"), F.lit(1)), F.size("expected")).alias("actual"),
+            "doc_id", "item_id", (start - WINDOW_WORDS).alias("start"), F.zip_with("expected", actual, lambda a, b: a == b).alias("same")
         )
-        equal = F.size(F.filter(F.zip_with("expected", "actual", lambda a, b: a == b), lambda same: same))
+        enough = F.least(F.size("same"), F.lit(WINDOW_WORDS)) * min_similarity
         best = (
             computed_once(hits)
-            .select("doc_id", "item_id", (F.col("start") - WINDOW_WORDS).alias("word"), (equal / F.size("expected")).alias("similarity"))
-            .filter(F.col("similarity") >= min_similarity)
+            .filter(F.size(F.filter("same", lambda x: x)) >= enough)
             .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("similarity", -F.col("word"))).alias("best"))
-            .select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("word"))
+            .agg(F.max(_best_window(F.col("same"), F.col("start"))).alias("best"))
+            .filter(F.col("best.similarity") >= min_similarity)
+            .select("doc_id", "item_id", "best.similarity", (-F.col("best.place")).alias("word"))
         )
         found = best if found is None else found.union(best)
     return found
