@@ -28,9 +28,16 @@ from telemetra.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised, such as empty ones."""
+    """Drop documents in which no language can be recognised: those without a letter.
+
+    Which language is recognised, and how surely, rejects nothing. Where no document
+    has a language label, none can be learned, and all documents with letters stay.
+    """
     names = ("language found", "language score")
-    found = identify_languages(docs, train_language_model(docs), tuple(docs.columns), names)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, tuple(docs.columns), names)
     return found.filter(F.col(names[0]) != UNDETERMINED).select(*docs.columns)
 
 

@@ -113,3 +113,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     assert len(kept) > 0.75 * before
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(kept)
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "Some words", None), (2, "12 34", None), (3, None, None), (4, "слово", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
