@@ -18,6 +18,7 @@ from telemetra.llm.common import read_corpus_table
 
 #: 1: the word is read; 0: it is ignored. Together they find any 20 words of which 4 were replaced.
 MASKS = ("1000101111", "1101100101", "11010111")
+SHORTEST_MASK = min(map(len, MASKS))
 WINDOW_WORDS = 24
 MIN_SIMILARITY = 0.8
 #: Benchmark hashes sent to every executor at once, about 430 bytes each.
@@ -30,25 +31,25 @@ def word_hashes(text: str = "text") -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _mask_keys(words: Column, place: Column) -> Column:
-    """One hash per mask of the words that it reads from ``place`` (1-based) on; null past the end."""
-    keys = []
-    for mask in MASKS:
-        read = [F.get(words, place + (k - 1)) for k, sign in enumerate(mask) if sign == "1"]
-        keys.append(F.when(place + (len(mask) - 1) <= F.size(words), F.xxhash64(F.lit(mask), *read)))
-    return F.array(*keys)
+def _mask_key(words: Column, place: Column, mask: str) -> Column:
+    """The hash of the words that ``mask`` reads from ``place`` (1-based) on; null past the end."""
+    read = [F.get(words, place + (k - 1)) for k, sign in enumerate(mask) if sign == "1"]
+    return F.when(place + (len(mask) - 1) <= F.size(words), F.xxhash64(F.lit(mask), *read))
 
 
-def _benchmark_hashes(benchmark: DataFrame) -> DataFrame:
+def _benchmark_hashes(benchmark: DataFrame, whole: list[str]) -> DataFrame:
     """Every masked hash of every item, with the item's words in all windows that hold it.
 
+    The masks ``whole`` read all words of items that are exactly as long.
     Equal surroundings of an item count once, so text that repeats within an item and
     within a document gives no hit for every pair of repeats.
     """
     items = computed_once(benchmark.select("item_id", word_hashes().alias("words")).distinct())
     placed = items.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))).alias("at"))
-    seeds = placed.select("*", F.explode(_mask_keys(F.col("words"), F.col("at"))).alias("key")).filter("key is not null")
-    start = F.greatest(F.col("at") - (WINDOW_WORDS - min(map(len, MASKS))), F.lit(1))
+    keys = [_mask_key(F.col("words"), F.col("at"), mask) for mask in MASKS]
+    keys += [F.when(F.size("words") == len(mask), _mask_key(F.col("words"), F.col("at"), mask)) for mask in whole]
+    seeds = placed.select("*", F.explode(F.array(*keys)).alias("key")).filter("key is not null")
+    start = F.greatest(F.col("at") - (WINDOW_WORDS - SHORTEST_MASK), F.lit(1))
     around = F.slice("words", start, F.col("at") + WINDOW_WORDS - start)
     return seeds.select("item_id", "key", (start - F.col("at")).alias("shift"), around.alias("expected")).distinct()
 
@@ -67,30 +68,35 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     One row per document and item: ``doc_id``, ``item_id``, ``similarity`` (the
     best share of equal words over ``WINDOW_WORDS`` aligned words, or over the
     whole item if it is shorter) and ``word`` (where that window starts, from 1).
-    Null texts, and items with fewer words than the shortest mask, match nothing.
+    Null texts and items without words match nothing. An item of one or two words
+    is found in every document that holds them.
     Items of fewer than 14 words are sure to be found only where no word was
     replaced: too few places are left for a mask to avoid the replaced word.
 
     Documents are never shuffled: the benchmark's hashes go to every executor, in
     blocks of a fixed size, each block against all documents.
     """
-    size = benchmark.select(F.sum(F.size(word_hashes()) * len(MASKS)).alias("n")).first().n or 0
-    blocks = max(1, ceil(size / MAX_BROADCAST_HASHES))
+    sizes = benchmark.select(F.size(word_hashes()).alias("n"))
+    size = sizes.select(F.sum("n").alias("words"), F.collect_set(F.when(F.col("n").between(1, SHORTEST_MASK - 1), F.col("n"))).alias("short")).first()
+    blocks = max(1, ceil((size.words or 0) * len(MASKS) / MAX_BROADCAST_HASHES))
+    # Items too short for the masks are looked up whole, for which every length among them costs one more hash per place.
+    whole = ["1" * n for n in sorted(size.short)]
     # Zeros on both sides stand for the words beyond a document's ends.
     margin = F.array_repeat(F.lit(0).cast("long"), WINDOW_WORDS)
     texts = docs.filter("text is not null").select(F.col("doc_id").cast("long"), word_hashes().alias("words"))
     texts = texts.select("doc_id", F.concat(margin, "words", margin).alias("words"))
     # The outer form keeps the splitting of texts from being repeated in a filter.
     last = F.greatest(F.size("words") - WINDOW_WORDS, F.lit(WINDOW_WORDS + 1))
+    masked = F.array(*[_mask_key(F.col("words"), F.col("place"), mask) for mask in (*MASKS, *whole)])
     places = texts.select("*", F.explode_outer(F.sequence(F.lit(WINDOW_WORDS + 1), last)).alias("place"))
-    keys = places.select("*", F.explode_outer(_mask_keys(F.col("words"), F.col("place"))).alias("key"))
+    keys = places.select("*", F.explode_outer(masked).alias("key"))
     found = None
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         # Only these few flags leave the join; comparing windows there would copy whole documents for every place.
         start = F.col("place") + F.col("shift")
         actual = F.slice("words", start, F.size("expected"))
-        hits = keys.join(F.broadcast(_benchmark_hashes(part)), "key").select(
+        hits = keys.join(F.broadcast(_benchmark_hashes(part, whole)), "key").select(
             "doc_id", "item_id", (start - WINDOW_WORDS).alias("start"), F.zip_with("expected", actual, lambda a, b: a == b).alias("same")
         )
         enough = F.least(F.size("same"), F.lit(WINDOW_WORDS)) * min_similarity
