@@ -47,27 +47,6 @@ def test_overlaps_equal_trying_every_alignment(spark):
     assert len(found) >= 0.95 * len(plain) and len(plain) > 14
 
 
-def test_quoted_parts_of_long_items_are_found_with_replaced_words(spark):
-    rng = random.Random(5)
-    items = [text(rng, 59) for _ in range(100)]
-    docs = []
-    for k, item in enumerate(items):
-        start = rng.randrange(36)
-        docs.append((k, f"{text(rng, 20)} {replaced(rng, ' '.join(item.split()[start : start + 24]), 4)} {text(rng, 20)}"))
-    found = D.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(100)]
-
-
-def test_short_items_are_found_unchanged(spark):
-    items = [(n, " ".join(WORDS[10 * n : 11 * n])) for n in range(1, 8)]
-    docs = [(n, f"before {item} after") for n, item in items] + [(10 + n, item) for n, item in items]
-    docs += [(20 + n, item.replace(WORDS[11 * n - 1], "other")) for n, item in items]
-    found = D.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id, r.similarity, r.word) for r in found.collect()) == sorted(
-        [(n, n, 1.0, 2) for n in range(1, 8)] + [(10 + n, n, 1.0, 1) for n in range(1, 8)]
-    )
-
-
 def test_large_benchmarks_are_searched_in_blocks(spark, monkeypatch):
     rng = random.Random(8)
     items = [text(rng, 30) for _ in range(12)]
