@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.session import new_run_dir
 
 
+#: Which bytes are ASCII white space.
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
 def find_library(spark: SparkSession) -> None:
     """Let Python workers import this package from where the session's program did."""
     paths = spark.sparkContext.environment
@@ -48,3 +54,17 @@ def totals_before(totals: DataFrame, order: str, total: str, before: str) -> Dat
     """
     earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return totals.withColumn(before, F.coalesce(F.sum(total).over(earlier), F.lit(0)))
+
+
+def white_space_slices(text: bytes, size: int = 1 << 16) -> Iterator[bytes]:
+    """Cut a text before white space into slices of about ``size`` bytes, longer only where a word is."""
+    start = 0
+    while len(text) - start > size:
+        ahead = np.frombuffer(text, "u1", offset=start + size)
+        found = (a + np.flatnonzero(WHITE_SPACE[ahead[a : a + size]])[:1] for a in range(0, len(ahead), size))
+        gap = next((int(k[0]) for k in found if len(k)), None)
+        if gap is None:
+            break
+        yield text[start : start + size + gap]
+        start += size + gap
+    yield text[start:]

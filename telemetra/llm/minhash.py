@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import read_corpus_table, stored
+from telemetra.llm.common import WHITE_SPACE, read_corpus_table, stored, white_space_slices
 from telemetra.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -36,15 +36,16 @@ _SKETCH_BITS = 1024
 #: Sets of one group, and shingles in them, that one task compares.
 _BLOCK_SETS = 4096
 _BLOCK_SHINGLES = 4_000_000
-_GAPS = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
+@cache
 def _odd_numbers(seed: int, count: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 63, count, dtype="u8") * np.uint64(2) + np.uint64(1)
 
 
 _BYTE_CODES = _odd_numbers(1, 256)
 _BASE = int(_odd_numbers(2, 1)[0])
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -61,28 +62,15 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def _slices(text: bytes, size: int = 1 << 16) -> Iterator[bytes]:
-    """Cut a text at white space into slices of about ``size`` bytes; longer only where a word is."""
-    start = 0
-    while len(text) - start > size:
-        ahead = np.frombuffer(text, "u1", offset=start + size)
-        gap = next((k for a in range(0, len(ahead), size) for k in a + np.flatnonzero(_GAPS[ahead[a : a + size]])[:1]), None)
-        if gap is None:
-            break
-        yield text[start : start + size + int(gap)]
-        start += size + int(gap)
-    yield text[start:]
-
-
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of every word, from running sums over the text's bytes."""
-    data = np.frombuffer(text, "u1")
-    edges = np.flatnonzero(np.diff(_GAPS[data], prepend=True, append=True))
-    size = max(1 << 17, 1 << len(text).bit_length())
-    sums = np.zeros(len(data) + 1, "u8")
-    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
+    data = np.frombuffer(b" %b " % text, "u1")
+    gaps = WHITE_SPACE[data]
+    edges = np.flatnonzero(gaps[1:] != gaps[:-1])
+    size = max(1 << 17, 1 << len(data).bit_length())
+    sums = np.cumsum(_BYTE_CODES[data] * _powers(_BASE, size)[: len(data)])
     starts, ends = edges[::2], edges[1::2]
-    return mixed((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts])
+    return (sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]
 
 
 def shingle_set(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -92,7 +80,7 @@ def shingle_set(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     text with fewer words than a shingle is one shingle; without words it has none.
     """
     factors, found, last = _odd_numbers(3, words), [], np.zeros(0, "u8")
-    for part in _slices((text or b"").lower()):
+    for part in white_space_slices((text or b"").lower()):
         hashes = np.concatenate([last, word_hashes(part)])
         count = len(hashes) - words + 1
         if count > 0:
@@ -100,7 +88,8 @@ def shingle_set(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
         last = hashes[max(0, count) :]
     if not found and len(last):
         found.append(mixed((last * factors[: len(last)]).sum(keepdims=True) + np.uint64(len(last))))
-    return np.unique(np.concatenate(found)) if found else last
+    shingles = np.sort(np.concatenate([last[:0], *found]))
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)]]
 
 
 def bands_for(percent: int) -> int:
@@ -119,12 +108,14 @@ def most_differences(samples: int, percent: int) -> int:
 
 
 def smallest_hashes(shingles: np.ndarray, samples: int) -> np.ndarray:
-    """For each of ``samples`` hash functions, the smallest hash of a shingle."""
-    factors, shifts = _odd_numbers(4, 2 * samples).reshape(2, samples, 1)
-    found = np.full(samples, ~np.uint64(0))
-    for start in range(0, len(shingles), 512):
-        np.minimum(found, (factors * shingles[start : start + 512] + shifts).min(axis=1), out=found)
-    return found
+    """For each of ``samples`` hash functions of 32 bits, the smallest hash of a shingle."""
+    factors = _odd_numbers(4, samples).astype("u4")
+    # Odd numbers, as zero would stay the smallest under every factor.
+    upper = (shingles >> np.uint64(32)).astype("u4")[:, None] | np.uint32(1)
+    found = np.full(samples, ~np.uint32(0))
+    for start in range(0, len(upper), 512):
+        np.minimum(found, (upper[start : start + 512] * factors).min(axis=0), out=found)
+    return found.astype("u8")
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
