@@ -32,10 +32,10 @@ PHRASES = 2000
 #: A phrase goes if a longer one around it has at least this share of its occurrences.
 COVERED_PERCENT = 50
 #: Words of a chunk, about, and phrases of a shard before they are merged.
-_CHUNK_WORDS = 1 << 20
+_CHUNK_WORDS = 1 << 22
 _SHARD_PHRASES = 1 << 21
-#: Parts in which words are numbered.
-_NUMBERED_PARTS = 1024
+#: Rows of words, about, of a part in which they are numbered.
+_PART_WORDS = 500_000
 
 _BREAK, _NOTHING = 0, -1
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
@@ -71,22 +71,30 @@ class _Chunk:
             self.size += len(self.parts[-1])
         self.parts.append(np.zeros(1, "int32"))
 
-    def row(self, number: int) -> pa.RecordBatch:
+    def rows(self, number: int) -> Iterator[pa.RecordBatch]:
+        """The chunk's tokens as one row, then each of its words with its number and how often it occurs."""
         tokens = np.concatenate(self.parts)
+        yield _rows([number], tokens=[tokens.tobytes()])
         times = np.bincount(tokens)
-        words = [
-            {"lang": lang, "word": word, "number": place, "times": int(times[place])}
-            for lang, known in self.words.items()
-            for word, place in known.items()
-            if place > 0
-        ]
-        kind = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.binary()), ("number", pa.int32()), ("times", pa.int64())]))
-        columns = [pa.array([number], pa.int64()), pa.array([tokens.tobytes()], pa.binary()), pa.array([words], kind)]
-        return pa.RecordBatch.from_arrays(columns, names=["chunk", "tokens", "words"])
+        for lang, known in self.words.items():
+            words, numbers = list(known)[2:], np.fromiter(known.values(), "int64", len(known))[2:]
+            for start in range(0, len(words), 50_000):
+                part = numbers[start : start + 50_000]
+                yield _rows([number] * len(part), lang=[lang] * len(part), word=words[start : start + 50_000], number=part, times=times[part])
+
+
+_ROWS = pa.schema([("chunk", pa.int64()), ("tokens", pa.binary()), ("lang", pa.string()), ("word", pa.binary()), ("number", pa.int64()), ("times", pa.int64())])
+
+
+def _rows(chunks: list[int], **columns: list | np.ndarray) -> pa.RecordBatch:
+    columns["chunk"] = chunks
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(chunks), f.type) for f in _ROWS], schema=_ROWS
+    )
 
 
 def _chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """The corpus in chunks: the numbered ``tokens`` of each, and its ``words`` with their numbers."""
+    """The corpus in chunks: a row with the numbered ``tokens`` of each, and a row for each of its words."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, chunk = count(TaskContext.get().partitionId() << 32), _Chunk()
@@ -94,23 +102,26 @@ def _chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
             for text, lang in zip(batch["text"].cast(pa.binary()), batch["lang"].to_pylist()):
                 chunk.add(text.as_py(), lang)
                 if chunk.size >= chunk_words:
-                    yield chunk.row(next(numbers))
+                    yield from chunk.rows(next(numbers))
                     chunk = _Chunk()
         if chunk.parts:
-            yield chunk.row(next(numbers))
+            yield from chunk.rows(next(numbers))
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
-    word = "struct<lang: string, word: binary, number: int, times: long>"
-    return texts.mapInArrow(number, f"chunk long, tokens binary, words array<{word}>")
+    return texts.mapInArrow(number, "chunk long, tokens binary, lang string, word binary, number long, times long")
 
 
-def _numbered(words: DataFrame) -> DataFrame:
-    """Add ``id``, counting from 1 over all rows; ``words`` are distinct by ``lang`` and ``word``."""
-    parted = words.withColumn("part", F.pmod(F.xxhash64("lang", "word"), F.lit(_NUMBERED_PARTS)))
-    before = totals_before(parted.groupBy("part").agg(F.count("*").alias("size")), "part", "size", "before")
-    place = F.row_number().over(Window.partitionBy("part").orderBy("lang", "word"))
-    # One row per part, of which there is a fixed number.
-    return parted.withColumn("place", place).join(F.broadcast(before), "part").select("lang", "word", "f", (F.col("before") + F.col("place")).alias("id"))
+def _common_words(met: DataFrame, min_count: int) -> DataFrame:
+    """Rows of ``met`` whose word occurs ``min_count`` times in its language: ``f`` times, under an ``id`` from 1 on."""
+    parts = 64 + met.count() // _PART_WORDS
+    parted = met.withColumn("part", F.pmod(F.xxhash64("lang", "word"), F.lit(parts))).repartition("part")
+    f = F.sum("times").over(Window.partitionBy("part", "lang", "word"))
+    place = F.dense_rank().over(Window.partitionBy("part").orderBy("lang", "word"))
+    common = stored(parted.withColumn("f", f).filter(F.col("f") >= min_count).withColumn("place", place), "phrase-words")
+    sizes = common.groupBy("part").agg(F.max("place").alias("size"))
+    # One row per part; a part holds hundreds of thousands of rows.
+    before = F.broadcast(totals_before(sizes, "part", "size", "before").select("part", "before"))
+    return common.join(before, "part").select("chunk", "number", "lang", "word", "f", (F.col("before") + F.col("place")).alias("id"))
 
 
 def _spread(values: np.ndarray, bits: int, seed: int) -> np.ndarray:
@@ -130,13 +141,18 @@ def permuted(first: np.ndarray, rest: np.ndarray, bits: int, back: bool = False)
     return first, rest
 
 
-def summed(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One sorted entry for each pair of quotient and remainder, with its total count."""
-    order = np.lexsort((remainders, quotients))
-    quotients, remainders = quotients[order], remainders[order]
-    starts = np.flatnonzero(np.append(True, (quotients[1:] != quotients[:-1]) | (remainders[1:] != remainders[:-1]))[: len(order)])
+def summed(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One sorted entry for each pair of a quotient of ``bits`` bits and a remainder of twice as many, with its total count."""
+    spare = max(0, 3 * bits - 64)
+    order = np.argsort((quotients << np.uint64(2 * bits - spare)) | (remainders >> np.uint64(spare)))
+    first, rest = quotients[order], remainders[order]
+    if spare and ((first[1:] == first[:-1]) & (rest[1:] < rest[:-1])).any():
+        # Pairs that differ in their last bits only; sort by all bits.
+        order = np.lexsort((remainders, quotients))
+        first, rest = quotients[order], remainders[order]
+    starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1]))[: len(order)])
     totals = np.add.reduceat(counts[order], starts) if len(starts) else counts
-    return quotients[starts], remainders[starts], totals
+    return first[starts], rest[starts], totals
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -170,7 +186,7 @@ def _filters(encoded: DataFrame, bits: int, shard_bits: int) -> DataFrame:
                 pairs, triples = (first > 0) & (second > 0), (first > 0) & (second > 0) & (third > 0)
                 rest = second << np.uint64(bits)
                 first, rest = np.append(first[pairs], first[triples]), np.append(rest[pairs], (rest | third)[triples])
-                quotients, remainders, counts = summed(*permuted(first, rest, bits), np.ones(len(first), "u8"))
+                quotients, remainders, counts = summed(*permuted(first, rest, bits), np.ones(len(first), "u8"), bits)
                 shards = (quotients >> np.uint64(bits - shard_bits)).astype("int64")
                 edges = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
                 rows = []
@@ -195,7 +211,7 @@ def _merged(filters: DataFrame, bits: int, shard_bits: int, min_count: int) -> D
             gaps, remainders, counts = (unpacked(data, size) for data in stored_parts)
             for column, values in zip(columns, (np.cumsum(gaps, dtype="u8") + base, remainders, counts)):
                 column.append(values)
-        quotients, remainders, counts = summed(*map(np.concatenate, columns))
+        quotients, remainders, counts = summed(*map(np.concatenate, columns), bits)
         common = counts >= min_count
         first, rest = permuted(quotients[common], remainders[common], bits, back=True)
         words = [first, rest >> np.uint64(bits), rest & np.uint64((1 << bits) - 1), counts[common]]
@@ -213,16 +229,17 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, chunk_words: int
     ``n``, all its words.
     """
     chunks = stored(_chunks(docs, chunk_words), "phrase-chunks")
-    met = chunks.select("chunk", F.inline("words"))
-    totals = stored(met.groupBy("lang", "word").agg(F.sum("times").alias("f")), "phrase-words")
-    languages = totals.groupBy("lang").agg(F.sum("f").alias("n"))
-    words = stored(_numbered(totals.filter(F.col("f") >= min_count)), "phrase-vocabulary")
+    met = chunks.filter("word is not null").drop("tokens")
+    languages = met.groupBy("lang").agg(F.sum("times").alias("n"))
+    common = _common_words(met, min_count)
+    words = stored(common.select("id", "lang", "word", "f").distinct(), "phrase-vocabulary")
     size, occurrences = words.agg(F.max("id"), F.sum("f")).first()
 
     bits = max(1, (size or 0).bit_length())
     shard_bits = min(bits, (2 * (occurrences or 0) // shard_phrases).bit_length())
-    ids = met.join(words, ["lang", "word"]).groupBy("chunk").agg(F.collect_list(F.struct("number", "id")).alias("known"))
-    encoded = chunks.select("chunk", "tokens").join(ids, "chunk").select("tokens", F.col("known.number").alias("numbers"), F.col("known.id").alias("ids"))
+    known = common.groupBy("chunk").agg(F.collect_list(F.struct("number", "id")).alias("known"))
+    tokens = chunks.filter("tokens is not null").select("chunk", "tokens")
+    encoded = tokens.join(known, "chunk").select("tokens", F.col("known.number").alias("numbers"), F.col("known.id").alias("ids"))
     phrases = stored(_merged(_filters(encoded, bits, shard_bits), bits, shard_bits, min_count), "phrases")
     return words, phrases, languages
 

@@ -83,3 +83,12 @@ def test_scores_of_great_counts_are_exact(spark):
     a, left, right = 10**12 + 7, 10**12 + 11, 3 * 10**12 + 1
     row = spark.range(1).select(P._score(*map(P.F.lit, (a, left, right))).alias("score")).first()
     assert row.score == 1_000_000 * a * a // (left * right)
+
+
+@pytest.mark.parametrize("bits", [4, 22, 32])
+def test_equal_pairs_are_summed_at_any_width(bits):
+    rng = np.random.default_rng(1)
+    first, rest = rng.integers(0, 5, 3000, dtype="u8"), rng.integers(0, 40, 3000, dtype="u8")
+    found = P.summed(first, rest, np.full(3000, 2, "u8"), bits)
+    expected = Counter(zip(first.tolist(), rest.tolist()))
+    assert list(zip(*map(np.ndarray.tolist, found))) == [(*pair, 2 * n) for pair, n in sorted(expected.items())]
