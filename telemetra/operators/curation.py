@@ -129,8 +129,9 @@ def curate_series(
     computed: ``fill`` replaces NULL measurements with the sensor's latest
     earlier value; ``delta`` adds the rounded absolute change from the previous
     row (of the filled values when ``fill`` runs too). ``state`` seeds each
-    sensor's values before its first row. Returns the rows and the new state
-    (each sensor's last values after these rows).
+    sensor's values as of their time, so readings that are older than the state, or
+    have no time, take nothing from it. Returns the rows and the new state (each
+    sensor's last values after these rows).
     """
     key, time = profile.key, profile.time
     measures = profile.measurement_names
@@ -152,11 +153,12 @@ def curate_series(
         F.max_by(F.col(m), F.when(F.col(m).isNotNull(), ordering) if fill else ordering).alias(m) for m in measures
     ]
     place = [_PLACE] if _PLACE in readings.columns else []
-    summary = rows.groupBy(_SEG_KEY, key, *place).agg(*last_in_segment).select(
+    summary = rows.groupBy(_SEG_KEY, key, *place).agg(*last_in_segment, F.max(F.col(time).cast("timestamp")).alias("_t")).select(
         F.col(key),
         F.when(F.col(f"{_SEG_KEY}.s").isNull(), F.lit(1)).otherwise(F.lit(2)).alias(_KIND),
         F.col(f"{_SEG_KEY}.s").alias("_s"),
         F.col(_SEG_KEY),
+        "_t",
         *place,
         *measures,
     )
@@ -172,24 +174,32 @@ def curate_series(
     rows = rows.withColumns({f"_p_{m}": F.lag(f"_f_{m}").over(w_seq) for m in measures})
 
     if state is not None:
+        known_at = F.col(STATE_PREFIX + time) if STATE_PREFIX + time in state.columns else F.lit(None).cast("timestamp")
         seeded = state.select(
             F.col(key),
-            F.lit(0).alias(_KIND),
-            F.lit(None).cast("timestamp").alias("_s"),
+            F.when(known_at.isNull(), 0).otherwise(2).alias(_KIND),
+            _segment_of(known_at, segment).alias("_s"),
             F.lit(None).cast(summary.schema[_SEG_KEY].dataType).alias(_SEG_KEY),
+            known_at.alias("_t"),
             *[F.col(STATE_PREFIX + m).cast(profile.dtype(m)).alias(m) for m in measures],
         )
         summary = summary.unionByName(seeded)
 
     # Values carried into each segment from the sensor's earlier segments (or state).
-    w_before = Window.partitionBy(key).orderBy(_KIND, "_s").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(key).orderBy(_KIND, "_s", F.col(_SEG_KEY).isNotNull())
+    w_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumns(
         {f"_c_{m}": F.last(m, ignorenulls=True).over(w_before) if fill else F.last(m).over(w_before) for m in measures}
+        | {"_since": F.lag("_t").over(in_order)}
     )
-    carry = carried.filter(F.col(_KIND) > 0).select(_SEG_KEY, *[f"_c_{m}" for m in measures])
+    carry = carried.filter(F.col(_SEG_KEY).isNotNull()).select(_SEG_KEY, "_since", *[f"_c_{m}" for m in measures])
 
     # Every segment that stays has a row in ``carry``.
     joined = rows.join(carry, on=_SEG_KEY)
+    if state is not None:
+        # Readings of the state's own slice may be older than it.
+        older = F.col(time).cast("timestamp") < F.col("_since")
+        joined = joined.withColumns({f"_c_{m}": F.when(F.coalesce(~older, F.lit(True)), F.col(f"_c_{m}")) for m in measures})
     out_cols = []
     for c in readings.drop(_PLACE).columns:
         if c in measures:
@@ -211,7 +221,7 @@ def curate_series(
     curated = joined.select(*out_cols)
 
     # New state: each sensor's last values over earlier state and these rows.
-    position = F.struct(_KIND, "_s")
+    position = F.struct(_KIND, "_t")
 
     def last_value(m: str) -> Column:
         return F.max_by(F.col(m), F.when(F.col(m).isNotNull(), position) if fill else position)

@@ -24,15 +24,15 @@ def delivery_report(messages: DataFrame) -> DataFrame:
     A message is redelivered if an earlier one, by broker time, partition and
     offset, has the same bytes. All others give two delays: ``arrival``, from
     the event to the raw topic, and ``processing``, from there to this topic.
+    Messages without a value are never redelivered, and have no delays.
     A percentile is the smallest delay that at least this share of the hour's
     delays do not exceed; NULL without any delay.
     """
     hour = F.date_trunc("hour", "envelope_ts").alias("hour")
     placed = messages.withColumnRenamed("timestamp", "envelope_ts")
-    # A message without a value is never a copy, so its position stands for it.
-    content = F.coalesce(F.sha2("value", 256), F.concat_ws(":", "partition", "offset"))
     order = ["envelope_ts", "partition", "offset"]
-    typed = typed_fields(placed.withColumn("content", content), F.col("value").cast("string"), ["content", *order])
+    valued = placed.filter("value is not null").withColumn("content", F.sha2("value", 256))
+    typed = typed_fields(valued, F.col("value").cast("string"), ["content", *order])
     first = typed.groupBy("content").agg(F.min(F.struct(*order, "timestamp", "kafka_timestamp")).alias("m")).select("m.*")
     delays = first.select(
         hour,
@@ -56,11 +56,11 @@ def delivery_report(messages: DataFrame) -> DataFrame:
         )
     )
     originals = counted.filter("delay = 'arrival'").groupBy("hour").agg(F.sum("n").alias("originals"))
-    report = placed.groupBy(hour).agg(F.count("*").alias("messages")).join(originals, "hour", "left").join(percentiles, "hour", "left")
+    report = placed.groupBy(hour).agg(F.count("*").alias("messages"), F.count("value").alias("valued")).join(originals, "hour", "left").join(percentiles, "hour", "left")
     return report.select(
         utc_wall_clock(F.col("hour")).alias("hour"),
         "messages",
-        (F.col("messages") - F.coalesce("originals", F.lit(0))).alias("redelivered"),
+        (F.col("valued") - F.coalesce("originals", F.lit(0))).alias("redelivered"),
         *percentiles.columns[1:],
     )
 

@@ -63,7 +63,8 @@ def curate_in_slices(
     """
     spark = typed.sparkSession
     staged_path = f"{folder}/readings"
-    typed.withColumn("event_day", F.to_date("timestamp")).repartition("event_day", F.xxhash64("sensor_id") % 16).write.partitionBy("event_day").mode("errorifexists").parquet(staged_path)
+    # A topic is stored about in time order, so each task of its scan writes few days, and none holds a sensor's whole day.
+    typed.withColumn("event_day", F.to_date("timestamp")).write.partitionBy("event_day").mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     # Only slices that hold readings; there is one row per slice at most.
     number = F.floor(F.unix_date("event_day") / slice_days)

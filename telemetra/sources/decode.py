@@ -39,8 +39,18 @@ def _one_object(text: Column) -> Column:
     return text.rlike(_OBJECT) & alone & F.when(text.rlike(_CLOSED_EARLY), member).otherwise(True)
 
 
-def _as_written(text: Column, name: str, value: Column) -> Column:
-    """A decoded member's text, with the digits of a fractional number as the payload has them."""
+# Numbers that the JSON reader may write otherwise than the payload does: with a last digit 0 after the
+# point, an exponent, or more digits than a double holds.
+_REWRITTEN = r":[ \t\r\n]*-?(?:[0-9]+\.[0-9]*0(?![0-9])|[0-9.]+[eE]|[0-9.]{16})"
+
+
+def _as_written(text: Column, name: str, value: Column, rewritten: Column | None = None) -> Column:
+    """A decoded member's text, with the digits of a fractional number as the payload has them.
+
+    ``rewritten`` tells whether the payload has any number that needs it; only then is the member searched for.
+    """
+    if rewritten is not None:
+        return F.when(rewritten, _as_written(text, name, value)).otherwise(value)
     literal = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
     same = literal.try_cast("double") == value.try_cast("double")
     return F.when(value.contains(".") & same, literal).otherwise(value)
@@ -77,12 +87,13 @@ def decode_raw(messages: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Se
             *keep,
             text.alias("_text"),
             d.alias("_d"),
+            text.rlike(_REWRITTEN).alias("_rewritten"),
         ).select(
             "partition",
             "offset",
             profile.broker_time,
             *keep,
-            *[_as_written(F.col("_text"), f, F.col(f"_d.{f}")).alias(f) for f in profile.fields],
+            *[_as_written(F.col("_text"), f, F.col(f"_d.{f}"), F.col("_rewritten")).alias(f) for f in profile.fields],
         )
     )
 

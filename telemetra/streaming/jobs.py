@@ -5,6 +5,7 @@
 * typed validation: the older profile, valid readings only;
 * alerts: cleaned topic -> alert messages to the alerts topic, and alert rows
   to the alerts table, one folder per micro-batch (two queries);
+* deduplication: cleaned topic -> each reading once, whenever its copies arrive;
 * curation: cleaned topic -> each micro-batch curated once, stored in the
   curated table and published to the metrics topic from that one result;
   optionally with each sensor's last values carried across micro-batches.
@@ -18,7 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +36,13 @@ from telemetra.plans.alerts import encode_alerts
 from telemetra.plans.readings import encode_readings, encode_typed_valid, validate_messages, validate_typed_messages
 from telemetra.plans.series import MESSAGE_ORDER, with_wall_clock_time
 from telemetra.session import use_utc, write_once
-from telemetra.sources.decode import decode_typed, decode_typed_with_envelope
+from telemetra.sources.decode import decode_typed, decode_typed_with_envelope, typed_fields
 from telemetra.sources.topics import TopicEndpoint, publish, read_stream, start, write_stream
 from telemetra.sources.jdbc import ALERT_TABLE_COLUMN_TYPES, JdbcConfig, JdbcTable
 from telemetra.streaming.sinks import BatchTable
 
 ALERT_TABLE_COLUMNS = ("partition", "offset", "sensor_id", "timestamp", "temperature", "humidity", "co2", "kafka_timestamp", "alert_reason")
+READING_KEY = ["sensor_id", "timestamp"]
 CURATED_MESSAGE_MEMBERS = tuple(C.CURATED_COLUMNS)
 
 
@@ -151,6 +154,41 @@ def alert_job(
     return Job([q_pub, q_tab], continuous=not available_now)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started here keep their state in RocksDB, so it may outgrow the executors' memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def deduplication_job(
+    spark: SparkSession,
+    cleaned: TopicEndpoint,
+    deduplicated: TopicEndpoint,
+    checkpoints: str,
+    max_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> Job:
+    """Pass on the first message of each (sensor, event time), as it came, and none of its copies.
+
+    All keys met stay in the stream's state, without a watermark: a copy is recognised
+    however late it arrives, and no reading is dropped for being late. The state grows by
+    one small key per reading. It is spread by the whole key, so no busy sensor overloads
+    a task; its number of partitions is fixed when the job first runs.
+    """
+    use_utc(spark)
+    messages = read_stream(spark, cleaned, max_per_trigger)
+    typed = typed_fields(messages, F.col("value").cast("string"), ["partition", "offset", "value"])
+    first = typed.dropDuplicates(READING_KEY).select("partition", "offset", "value")
+    with state_on_disk(spark):
+        return Job([start(write_stream(first, deduplicated, f"{checkpoints}/deduplicated"), available_now)], continuous=not available_now)
+
+
 # Columns of the relational alerts table, in order.
 JDBC_ALERT_COLUMNS = ("sensor_id", "timestamp", "temperature", "humidity", "co2", "kafka_timestamp", "alert_reason")
 
@@ -199,8 +237,8 @@ class CurationSink:
     table's batch folder, and the metrics messages are made from that stored
     folder, so table and topic hold the same rows, survivors and ingest time.
     With ``state_path`` each sensor's last values are kept per batch and seed
-    the next batch, so fills and deltas continue across micro-batches; a late
-    reading never replaces newer values. The processing time is taken once per
+    the next batch, so fills and deltas continue across micro-batches. A late
+    reading is never compared with newer values, and never replaces them. The processing time is taken once per
     attempt at a batch; a batch that is already stored keeps its first time.
     """
 
@@ -241,12 +279,19 @@ def curation_job(
     max_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> Job:
-    """Curate the cleaned topic micro-batch by micro-batch into the curated table and metrics topic."""
+    """Curate the cleaned topic micro-batch by micro-batch into the curated table and metrics topic.
+
+    With ``carry_state`` values continue across micro-batches, and a reading that was
+    curated before is left out.
+    """
     use_utc(spark)
     typed = decode_typed_with_envelope(read_stream(spark, cleaned, max_per_trigger))
+    if carry_state:
+        typed = typed.dropDuplicates(READING_KEY)
     sink = CurationSink(curated_table, metrics, f"{checkpoints}/curation_state" if carry_state else None, clock)
     w = typed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoints}/curation")
-    return Job([start(w, available_now)], continuous=not available_now)
+    with state_on_disk(spark):
+        return Job([start(w, available_now)], continuous=not available_now)
 
 
 def run_until_committed(job: Job, batches: int = 1, timeout: float = 300.0) -> None:

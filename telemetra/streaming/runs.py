@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from telemetra.plans.store import CLEANED_TOPIC, RAW_TOPIC, read_table
 from telemetra.session import new_run_dir, use_utc
+from telemetra.sources.decode import decode_typed
 from telemetra.sources.envelope import ENVELOPE_SCHEMA
 from telemetra.sources.topics import TopicEndpoint, land_topic, read_messages, read_stream, start
 from telemetra.streaming import jobs as J
@@ -127,6 +128,20 @@ def idempotent_batch_sink_run(spark: SparkSession, root: str) -> DataFrame:
     return _alert_table_rows(spark, table).drop("partition", "offset")
 
 
+def deduplicated_stream_run(spark: SparkSession, root: str) -> DataFrame:
+    """Pass each validated reading on once, across a stop and a restart; return the readings published."""
+    use_utc(spark)
+    run = new_run_dir(spark, "deduplicated-stream")
+    cleaned, per_batch = _landed(spark, root, CLEANED_TOPIC, run)
+    output, checkpoints = TopicEndpoint.files(f"{run}/sensor_deduplicated"), f"{run}/checkpoints"
+    first = J.deduplication_job(spark, cleaned, output, checkpoints, max_per_trigger=per_batch, available_now=False)
+    J.run_until_committed(first, batches=1)
+    J.deduplication_job(spark, cleaned, output, checkpoints, max_per_trigger=2 * per_batch).wait()
+    return decode_typed(read_messages(spark, output)).select(
+        "sensor_id", "timestamp", "partition", "offset", "temperature", "humidity", "co2"
+    )
+
+
 def _curation_run(spark: SparkSession, root: str, name: str, carry_state: bool) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, name)

@@ -14,10 +14,11 @@ import telemetra.plans as plans_pkg
 SQL_DIR = Path(plans_pkg.__file__).parent
 
 
-def library_sql(name: str, over: str | None = None) -> str:
-    """A query's reference SQL; ``over`` names the one whose answer it reads as a view."""
+def library_sql(name: str, *over: str) -> str:
+    """A query's reference SQL; ``over`` names those whose answers it reads as views, each from those before it."""
+    views = ", ".join(f"{view} AS (\n{(SQL_DIR / f'{view}.sql').read_text()})" for view in over)
     sql = (SQL_DIR / f"{name}.sql").read_text()
-    return f"WITH {over} AS (\n{library_sql(over)}) SELECT * FROM (\n{sql})" if over else sql
+    return f"WITH {views} SELECT * FROM (\n{sql})" if over else sql
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
