@@ -31,8 +31,9 @@ MIN_COUNT = 10
 PHRASES = 2000
 #: A phrase goes if a longer one around it has at least this share of its occurrences.
 COVERED_PERCENT = 50
-#: Words of a chunk, about, and phrases of a shard before they are merged.
-_CHUNK_WORDS = 1 << 22
+#: Words of a chunk, about, how many of them are counted at once, and phrases of a shard before they are merged.
+_CHUNK_WORDS = 1 << 21
+_COUNTED_WORDS = 1 << 19
 _SHARD_PHRASES = 1 << 21
 #: Rows of words, about, of a part in which they are numbered.
 _PART_WORDS = 500_000
@@ -171,32 +172,40 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
 _FILTER = "size int, gaps binary, remainders binary, counts binary"
 
 
-def _filters(encoded: DataFrame, bits: int, shard_bits: int) -> DataFrame:
+def _filters(encoded: DataFrame, bits: int, shard_bits: int, counted_words: int) -> DataFrame:
     """Per chunk and ``shard``, a filter of its phrases: quotients as gaps from one to the next, remainders and counts."""
     names = ["shard", "size", "gaps", "remainders", "counts"]
 
+    def counted(words: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The filters of phrases that start at any but the last two of ``words``; 0 is no word."""
+        first, second, third = words[:-2], words[1:-1], words[2:]
+        pairs = (first > 0) & (second > 0)
+        triples = pairs & (third > 0)
+        rest = second << np.uint64(bits)
+        first, rest = np.append(first[pairs], first[triples]), np.append(rest[pairs], (rest | third)[triples])
+        quotients, remainders, counts = summed(*permuted(first, rest, bits), np.ones(len(first), "u8"), bits)
+        shards = (quotients >> np.uint64(bits - shard_bits)).astype("int64")
+        edges = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
+        rows = []
+        for a, b in zip(edges, edges[1:]):
+            base = np.uint64(int(shards[a]) << (bits - shard_bits))
+            gaps = np.diff(quotients[a:b] - base, prepend=np.uint64(0))
+            rows.append((int(shards[a]), b - a, packed(gaps), packed(remainders[a:b]), packed(counts[a:b])))
+        if rows:
+            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, numbers, ids in zip(batch["tokens"], batch["numbers"], batch["ids"]):
-                tokens = np.frombuffer(tokens.as_py(), "int32")
+                tokens = np.frombuffer(tokens.as_buffer(), "int32")
                 id_of = np.zeros(int(tokens.max()) + 1, "u8")
                 id_of[numbers.values.to_numpy()] = ids.values.to_numpy()
-                words = np.append(id_of[tokens], np.zeros(2, "u8"))
-                first, second, third = words[:-2], words[1:-1], words[2:]
-                pairs, triples = (first > 0) & (second > 0), (first > 0) & (second > 0) & (third > 0)
-                rest = second << np.uint64(bits)
-                first, rest = np.append(first[pairs], first[triples]), np.append(rest[pairs], (rest | third)[triples])
-                quotients, remainders, counts = summed(*permuted(first, rest, bits), np.ones(len(first), "u8"), bits)
-                shards = (quotients >> np.uint64(bits - shard_bits)).astype("int64")
-                edges = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
-                rows = []
-                for a, b in zip(edges, edges[1:]):
-                    base = np.uint64(int(shards[a]) << (bits - shard_bits))
-                    gaps = np.diff(quotients[a:b] - base, prepend=np.uint64(0))
-                    rows.append((int(shards[a]), b - a, packed(gaps), packed(remainders[a:b]), packed(counts[a:b])))
-                if rows:
-                    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+                for start in range(0, len(tokens), counted_words):
+                    part = id_of[tokens[start : start + counted_words + 2]]
+                    # The chunk ends with a break, so two zeros after it change nothing.
+                    missing = min(counted_words, len(tokens) - start) + 2 - len(part)
+                    yield from counted(np.append(part, np.zeros(missing, "u8")))
 
     return encoded.mapInArrow(fill, f"shard long, {_FILTER}")
 
@@ -220,7 +229,13 @@ def _merged(filters: DataFrame, bits: int, shard_bits: int, min_count: int) -> D
     return filters.groupBy("shard").applyInArrow(merge, "w1 long, w2 long, w3 long, f long")
 
 
-def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, chunk_words: int = _CHUNK_WORDS, shard_phrases: int = _SHARD_PHRASES):
+def count_phrases(
+    docs: DataFrame,
+    min_count: int = MIN_COUNT,
+    chunk_words: int = _CHUNK_WORDS,
+    counted_words: int = _COUNTED_WORDS,
+    shard_phrases: int = _SHARD_PHRASES,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Count words, and phrases of two and three words, of ``text`` by ``lang``.
 
     Returns three tables. Words: ``id, lang, word, f`` of those that occur at least
@@ -240,7 +255,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, chunk_words: int
     known = common.groupBy("chunk").agg(F.collect_list(F.struct("number", "id")).alias("known"))
     tokens = chunks.filter("tokens is not null").select("chunk", "tokens")
     encoded = tokens.join(known, "chunk").select("tokens", F.col("known.number").alias("numbers"), F.col("known.id").alias("ids"))
-    phrases = stored(_merged(_filters(encoded, bits, shard_bits), bits, shard_bits, min_count), "phrases")
+    phrases = stored(_merged(_filters(encoded, bits, shard_bits, counted_words), bits, shard_bits, min_count), "phrases")
     return words, phrases, languages
 
 

@@ -48,7 +48,7 @@ def texts(seed, size=120):
     return docs + [("en", None), ("de", ""), (None, " .\t"), ("und", "new york " * 30)]
 
 
-@pytest.mark.parametrize("seed,chunking", [(1, {}), (2, {"chunk_words": 50, "shard_phrases": 200}), (3, {"top": 7, "min_count": 3})])
+@pytest.mark.parametrize("seed,chunking", [(1, {}), (2, {"chunk_words": 50, "counted_words": 7, "shard_phrases": 200}), (3, {"top": 7, "min_count": 3})])
 def test_phrases_equal_a_plain_count(spark, seed, chunking):
     docs = texts(seed)
     table = spark.createDataFrame([(lang, text, "x", 1) for lang, text in docs], "lang string, text string, word string, id int")
