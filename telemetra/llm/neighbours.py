@@ -180,11 +180,15 @@ def nearest_vectors(
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found: list[list] = [[], [], []]
         matrix, ids = _matrix(candidates["embedding"]), candidates["vec_id"].to_numpy()
+        repeated = len(np.unique(ids)) < len(ids)
         for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries["embedding"]), strict=True):
             if len(ids):
                 score = distances(matrix, query)
                 score[ids == query_id] = np.inf
-                best = np.lexsort((ids, score))[:k]
+                best = np.lexsort((ids, score))
+                if repeated:  # Each id counts once, with its nearest row.
+                    best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                best = best[:k]
                 best = best[np.isfinite(score[best])]
                 for column, values in zip(found, (np.full(len(best), query_id), ids[best], score[best]), strict=True):
                     column.extend(values.tolist())
