@@ -157,21 +157,22 @@ def fit_language_model(texts: list[str], languages: list[str], steps: int = 200,
 def train_language_model(labelled: DataFrame, per_language: int = 300, sample_chars: int = 2000) -> LanguageModel:
     """Fit a model on a sample of ``doc_id``, ``text``, ``lang``; null texts and labels are left out.
 
-    The sample holds at most ``per_language`` documents of each language, chosen
-    by a hash of their ids, and of each one stretch of ``sample_chars``.
+    The sample holds at most ``per_language`` rows of each language, chosen by a hash
+    of id and text, and of each one stretch of ``sample_chars``. The hash thins out
+    common languages where they are read, so few rows are ranked, and none is joined.
     """
     known = labelled.filter("text is not null and lang is not null")
-    chosen = known.select("doc_id", "lang")
-    # First within parts of each language, so that no task sees more than a few thousand rows of a common one.
-    for part in (F.pmod(F.xxhash64("doc_id"), F.lit(16)), F.lit(0)):
-        order = Window.partitionBy("lang", part).orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).drop("place")
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - sample_chars, F.lit(1))) + 1
-    sample = (
-        known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-        .select("lang", F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text"))
-        .collect()
+    drawn = F.xxhash64("doc_id", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows of language"))
+    # Four times as many as needed pass, so that enough of them are sure to.
+    passes = F.pmod(drawn, F.lit(1 << 40)) / (1 << 40) < 4 * per_language / F.col("rows of language")
+    start = F.pmod(drawn, F.greatest(F.length("text") - sample_chars, F.lit(1))) + 1
+    # The model has an output for every language, so there are few.
+    thinned = known.join(F.broadcast(sizes), "lang").filter(passes).select(
+        "lang", drawn.alias("drawn"), F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text")
     )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "text"))
+    sample = thinned.withColumn("place", place).filter(F.col("place") <= per_language).select("lang", "text").collect()
     sample.sort()
     return fit_language_model([row.text for row in sample], [row.lang for row in sample])
 
