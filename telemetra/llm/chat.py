@@ -64,9 +64,9 @@ def field_paths(schema: T.DataType, prefix: str = "") -> list[str]:
 
 
 def fingerprint(paths: list[str]) -> str:
-    """A hash of the paths that any known layout uses; other fields make no difference."""
-    used = {path for layout, _ in LAYOUTS for path in layout}
-    return hashlib.sha256("\n".join(sorted(used.intersection(paths))).encode()).hexdigest()
+    """A hash of the paths of the largest known layout among them; other fields make no difference."""
+    fitting = [layout for layout, _ in LAYOUTS if set(layout) <= set(paths)]
+    return hashlib.sha256("\n".join(sorted(max(fitting, key=len, default=()))).encode()).hexdigest()
 
 
 def canonical_turns(source: DataFrame, key: str = "conv_id") -> DataFrame:

@@ -81,6 +81,7 @@ def test_layouts_give_the_same_turns(spark):
     said = "struct<role: string, content: string>"
     sources = [
         spark.createDataFrame([(1, 1, "assistant", "a", 0), (1, 0, "user", "q", 0)], "conv_id long, turn int, role string, text string, extra int"),
+        spark.createDataFrame([(1, 1, "assistant", "a", "x", "y"), (1, 0, "user", "q", "x", "y")], "conv_id long, turn int, role string, text string, input string, prompt string"),
         spark.createDataFrame([(1, [("user", "q"), ("assistant", "a")])], f"conv_id long, messages array<{said}>"),
         spark.createDataFrame([(1, [("human", "q"), ("gpt", "a")])], "conv_id long, conversations array<struct<`from`: string, value: string>>"),
         spark.createDataFrame([(1, "q", "a")], "conv_id long, prompt string, response string"),
