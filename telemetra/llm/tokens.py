@@ -44,7 +44,7 @@ class WordEncoder:
     def __init__(
         self,
         path: str,
-        max_words: int = 800_000,
+        max_words: int = 600_000,
         max_length: int = 60,
         slice_chars: int = 1_000_000,
     ):
