@@ -299,8 +299,11 @@ def collocations(docs: DataFrame, top: int = PHRASES, min_count: int = MIN_COUNT
     three = cuts.select("lang", text.alias("phrase"), F.col("f").alias("a"), F.least(*cut).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r")
 
     scored = two.union(three).withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
-    place = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= top)
+    best = scored
+    # First within parts of a language, so that no task ranks all phrases of a common one.
+    for part in (F.pmod(F.xxhash64("phrase"), F.lit(64)), F.lit(0)):
+        place = Window.partitionBy("lang", part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= top)
     return best.join(languages, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -142,8 +142,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     # Written down, so that the join below deals both sides anew and can split a very common run.
     repeated = stored(counted.filter("times > 1").select("hash", "origin"), "repeated-runs")
     later = runs.join(repeated, "hash").filter(~place.eqNullSafe(F.col("origin")))
-    by_text = later.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    return texts.join(by_text, "row", "left").select("doc_id", "text", "runs").mapInArrow(
+    by_text = later.groupBy(F.col("doc_id").alias("id"), F.col("row").alias("of")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    # By id and hash together: in a large corpus some texts of different documents share a hash.
+    same = (F.col("row") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    return texts.join(by_text, same, "left").select("doc_id", "text", "runs").mapInArrow(
         cut, "doc_id long, text string, removed_sentences long"
     )
 
