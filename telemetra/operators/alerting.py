@@ -44,19 +44,15 @@ def alert_rules(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     return df.withColumn(ALERT_REASONS_COLUMN, F.array(*elements))
 
 
-def rule_values(profile: Profile = DEFAULT_PROFILE) -> Column:
-    """An array with one struct per rule whose measurement is there: ``alert_reason``, ``fires``, ``excess``.
+def rule_value(rule: Threshold) -> Column:
+    """A struct of ``alert_reason``, ``fires`` and ``excess``, or NULL if the rule's measurement is not there.
 
     ``excess`` is the value, negated for a lower limit, so that more is always worse.
     """
-    judged = []
-    for rule in profile.thresholds:
-        value = F.col(rule.field).cast("double")
-        known = value.isNotNull() & ~F.isnan(value)
-        excess = -value if rule.op == "<" else value
-        row = F.struct(F.lit(rule.reason).alias(ALERT_REASON_COLUMN), _fires(value, rule).alias("fires"), excess.alias("excess"))
-        judged.append(F.when(known, row))
-    return F.array_compact(F.array(*judged))
+    value = F.col(rule.field).cast("double")
+    excess = -value if rule.op == "<" else value
+    row = F.struct(F.lit(rule.reason).alias(ALERT_REASON_COLUMN), _fires(value, rule).alias("fires"), excess.alias("excess"))
+    return F.when(value.isNotNull() & ~F.isnan(value), row)
 
 
 def alerting_readings(with_rules: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Alert episodes: one row for each lasting problem instead of one alert per reading.
 
-A sensor may hold a large share of all readings, so its series is cut into time
-slices. Inside a slice, consecutive readings that agree on a rule form a run, and
-runs with neighbours on both sides are complete. Only the first and last run of
-each slice are then joined across slices, two rows at most per slice and rule.
+The readings of an episode have one thing in common: when its rule last did not fire.
+That time and the sensor name the episode, so its readings need not be next to each
+other to be put together. A sensor may hold a large share of all readings, so the time
+is looked up within short time slices first. Each slice hands its last times on to the
+later ones in a single row for all rules.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import utc_wall_clock
-from telemetra.operators.alerting import rule_values
+from telemetra.operators.alerting import rule_value
 from telemetra.operators.curation import SEGMENT, segmented_readings
 from telemetra.plans.series import MESSAGE_ORDER
 from telemetra.plans.store import CLEANED_TOPIC, read_table
@@ -32,48 +33,41 @@ def alert_episodes(readings: DataFrame, order: list[str], profile: Profile = DEF
     key, time = profile.key, profile.time
     dated = readings.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
     slices, slice_key = segmented_readings(dated, order, profile, segment)
-    judged = slices.select(slice_key, key, F.col(time).alias("at"), F.inline(rule_values(profile)))
+    rules = [rule_value(rule) for rule in profile.thresholds]
+    # When each rule last fired, and when it last did not.
+    marks = {f"fired_{k}": F.when(rule["fires"], F.col(time)) for k, rule in enumerate(rules)}
+    marks |= {f"usual_{k}": F.when(~rule["fires"], F.col(time)) for k, rule in enumerate(rules)}
 
-    in_slice = [slice_key, key, "alert_reason"]
-    by_time = Window.partitionBy(*in_slice).orderBy("at")
-    turned = F.coalesce(F.lag("fires").over(by_time) != F.col("fires"), F.lit(False)).cast("long")
-    runs = (
-        judged.withColumn("turned", turned)
-        .withColumn("run", F.sum("turned").over(by_time))
-        .groupBy(*in_slice, "run", "fires")
-        .agg(
-            F.min("at").alias("start"),
-            F.max("at").alias("last"),
-            F.count("*").alias("readings"),
-            F.max("excess").alias("excess"),
-        )
-    )
-    by_run = Window.partitionBy(*in_slice).orderBy("run")
-    runs = runs.withColumn("next", F.lead("start").over(by_run))
-    first, final = F.col("run") == 0, F.col("next").isNull()
-    found = ["start", "last", "next", "readings", "excess"]
-    whole = runs.filter(~first & ~final & F.col("fires")).select(key, "alert_reason", *found)
+    def latest_before(of: dict[str, Column], *part: str | Column, by: str | Column) -> list[Column]:
+        earlier = Window.partitionBy(*part).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.max(mark).over(earlier).alias(name) for name, mark in of.items()]
+
+    sensor, start = F.col(f"{slice_key}.k"), F.col(f"{slice_key}.s")
+    # Both sides read the same columns of the readings, so that these are exchanged only once.
+    within = slices.select(slice_key, time, *profile.measurement_names, *latest_before(marks, slice_key, by=time))
+    last = slices.groupBy(slice_key).agg(*[F.max(mark).alias(name) for name, mark in marks.items()])
+    carried = last.select(slice_key, F.struct(*latest_before({name: F.col(name) for name in marks}, sensor, by=start)).alias("carried"))
 
-    across = Window.partitionBy(key, "alert_reason").orderBy("start")
-    goes_on = first & F.coalesce(F.lag("fires").over(across) == F.col("fires"), F.lit(False))
-    edges = (
-        runs.filter(first | final)
-        .withColumn("begins", (~goes_on).cast("long"))
-        .withColumn("next", F.coalesce("next", F.lead("start").over(across)))
-        .withColumn("episode", F.sum("begins").over(across))
-        .filter("fires")
-        .groupBy(key, "alert_reason", "episode")
+    found = []
+    for k, rule in enumerate(rules):
+        fired, usual = (F.coalesce(name, f"carried.{name}") for name in (f"fired_{k}", f"usual_{k}"))
+        # The first reading that no longer fires belongs to the episode as its end.
+        ends = fired.isNotNull() & (usual.isNull() | (fired > usual))
+        found.append(F.when(rule["fires"] | ends, rule.withField("since", usual)))
+    episodes = (
+        within.join(carried, slice_key)
+        .select(sensor.alias(key), F.col(time).alias("at"), F.inline(F.array_compact(F.array(*found))))
+        .groupBy(key, "alert_reason", "since")
         .agg(
-            F.min("start").alias("start"),
-            F.max("last").alias("last"),
-            F.max_by("next", "start").alias("next"),
-            F.sum("readings").alias("readings"),
-            F.max("excess").alias("excess"),
+            F.min("at").alias("start"),
+            F.max(F.when(F.col("fires"), F.col("at"))).alias("last"),
+            F.max(F.when(~F.col("fires"), F.col("at"))).alias("next"),
+            F.count_if("fires").alias("readings"),
+            F.max(F.when(F.col("fires"), F.col("excess"))).alias("excess"),
         )
-        .drop("episode")
     )
     falling = F.col("alert_reason").isin([rule.reason for rule in profile.thresholds if rule.op == "<"])
-    return whole.unionByName(edges).select(
+    return episodes.select(
         key,
         "alert_reason",
         utc_wall_clock(F.col("start")).alias("started_at"),

@@ -41,6 +41,14 @@ def test_episodes_equal_runs_of_the_whole_series(spark, segment):
     assert sorted(map(tuple, found), key=lambda row: row[2]) == expected
 
 
+def test_readings_are_sorted_before_they_are_split_by_rule(spark):
+    found = alert_episodes(spark.createDataFrame([(1, START, 30.0, None, None, 0)], READINGS), ["place"])
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    split = [k for k, step in enumerate(steps) if "Generate" in step]
+    # A plan lists its last step first.
+    assert len(split) == 1 and split[0] < min(k for k, step in enumerate(steps) if "Window" in step)
+
+
 def test_a_value_on_the_limit_is_usual(spark):
     # Usual 20.0 and spread 0.1, so the limit lies at 20.6.
     values = [19.9, 19.9, 19.9, 20.0, 20.0, 20.0, 20.1, 20.1, 20.1, 20.6, 19.39]
