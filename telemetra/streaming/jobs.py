@@ -236,7 +236,7 @@ class CurationSink:
     Each micro-batch is curated once; the rows are written to the curated
     table's batch folder, and the metrics messages are made from that stored
     folder, so table and topic hold the same rows, survivors and ingest time.
-    With ``state_path`` each sensor's last values are kept per batch and seed
+    With ``state_path`` the batch itself is stored beside it first, and each sensor's last values are kept per batch and seed
     the next batch, so fills and deltas continue across micro-batches. A late
     reading is never compared with newer values, and never replaces them. The processing time is taken once per
     attempt at a batch; a batch that is already stored keeps its first time.
@@ -258,6 +258,11 @@ class CurationSink:
         spark = batch.sparkSession
         clock = self.clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         state = self._state(spark, batch_id)
+        if self.state_path is not None:
+            # Curation reads its input twice, and each reading of the batch would go through all keys the stream has met.
+            readings = BatchTable(f"{self.state_path}-readings")
+            readings.write(batch, batch_id)
+            batch = readings.read_batch(spark, batch_id)
         curated, _ = C.curate_readings(batch, MESSAGE_ORDER, clock=clock, segment=self.segment, state=state)
         table = BatchTable(self.curated_table)
         table.write(with_wall_clock_time(curated), batch_id)

@@ -207,3 +207,25 @@ def test_a_failure_in_any_job_is_seen_while_others_run(spark):
     with pytest.raises(Exception, match="sink unavailable"):
         J.run_all([J.Job([healthy], continuous=True), J.Job([failing], continuous=True)], timeout=120)
     assert not healthy.isActive
+
+
+def test_a_batch_with_carried_state_is_computed_once(spark, tmp_path):
+    met = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        met.add(1)
+        return row
+
+    times = [dt.datetime(2026, 8, 3, 10, k, tzinfo=dt.timezone.utc) for k in range(20)]
+    rows = spark.sparkContext.parallelize([(1, at, 20.0, 50.0, 600, at, 0, k) for k, at in enumerate(times)], 2).map(count)
+    schema = "sensor_id int, timestamp timestamp, temperature double, humidity double, co2 int, envelope_ts timestamp, partition int, offset long"
+    batch = spark.createDataFrame(rows, schema)
+    sink = J.CurationSink(f"{tmp_path}/curated", TopicEndpoint.files(f"{tmp_path}/metrics"), f"{tmp_path}/state")
+    # The steps of a running stream's batch do not share exchanges either.
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        sink(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert spark.read.parquet(f"{tmp_path}/curated").count() == 20
+    assert met.value == 20
