@@ -88,3 +88,14 @@ def test_odd_rows_have_defined_results(spark):
     ]
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
     assert M.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_of_near_copies_need_about_one_link_per_text(spark, monkeypatch):
+    # Made-up near copies of one text.
+    rng, words = random.Random(4), [f"w{k}" for k in range(200)]
+    docs = [(n, " ".join(rng.choice(["x", "y", "z"]) + w if rng.random() < 0.02 else w for w in words)) for n in range(300)]
+    counts, components = [], M.connected_components
+    monkeypatch.setattr(M, "connected_components", lambda links: counts.append(links.count()) or components(links))
+    found = M.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == plain_components(docs)
+    assert counts[0] < 2 * len(docs)
