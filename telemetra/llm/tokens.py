@@ -8,6 +8,7 @@ words seen before are looked up, not computed.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -123,5 +124,10 @@ class WordEncoder:
 
 @cache
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file; a Python worker keeps it, and its words, from task to task."""
+    """The encoder of a tokenizer file; a Python worker keeps it, and its words, from task to task.
+
+    Spark already runs a task on every core. The tokenizers library's own threads would only
+    wait for each other over the few new words of a text, so they are off unless asked for.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)

@@ -1,6 +1,9 @@
 import os
 import random
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -39,6 +42,23 @@ def test_word_by_word_ids_equal_whole_text_ids(name):
         assert list(np.frombuffer(encoder.encode(text), "<u4")) == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_starts_no_threads(name):
+    """A task has one core, so threads of the tokenizer would take time from other tasks."""
+    program = """
+import os, sys
+from telemetra.llm.tokens import word_encoder
+before = len(os.listdir("/proc/self/task"))
+word_encoder(sys.argv[1]).encode("one-two three-four five-six " * 10)
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    environment = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    command = [sys.executable, "-c", program, tokenizer_file(name)]
+    folder = Path(__file__).parents[2]
+    done = subprocess.run(command, env=environment, cwd=folder, capture_output=True, text=True, check=True, timeout=120)
+    assert done.stdout.strip() == "0"
+
+
 def test_records_round_trip_in_id_order(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in DOCS], "doc_id long, text string, start string")
     path = new_run_dir(spark, "records-test")
