@@ -22,10 +22,11 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = re.compile(f"[{_SPACE}]*+[A-Za-z]++(?=[.,])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 _WORD_START = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 _LETTERS = "".join(chr(c) for c in range(256) if chr(c).isalpha() and chr(c) not in "ªµº")
-_PLAIN = re.compile(f"([{_LETTERS}]+)([.,]?)").fullmatch
 #: A piece is a word without the space before it. These signs begin pieces that
 #: follow a line break, and pieces that stand for themselves.
 _NEWLINE, _BARE = "\0", "\1"
+#: Letters with up to three ASCII signs after them, but no apostrophe: it can begin an ending like 's.
+_PLAIN = re.compile(f"([{_NEWLINE}{_BARE}]?)([{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]{{0,3}})").fullmatch
 
 
 def _written(piece: str) -> str:
@@ -53,7 +54,8 @@ class WordEncoder:
         # How the model spells each letter, and the start of a word.
         self._spelled = {ord(letter): self._form(letter) for letter in _LETTERS}
         self._start = self._form(" a").removesuffix(self._form("a"))
-        self._signs = dict(zip(("", ".", ","), self._ids(["", ".", ","]), strict=True))
+        self._newline = self._ids(["\n"])[0]
+        self._signs = {"": b""}
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
         self._max_length = max_length
@@ -106,12 +108,16 @@ class WordEncoder:
         model, known, others = self._tokenizer.model, self._known, []
         for piece in pieces:
             if plain := _PLAIN(piece):
-                word, sign = plain.groups()
-                ids = known.get(word)
+                before, word, signs = plain.groups()
+                ids = None if before else known.get(word)
                 if ids is None:
-                    found = model.tokenize(self._start + word.translate(self._spelled))
+                    found = model.tokenize(("" if before else self._start) + word.translate(self._spelled))
                     ids = array("I", [token.id for token in found]).tobytes()
-                known[piece] = ids + self._signs[sign]
+                if before == _NEWLINE:
+                    ids = self._newline + ids
+                if signs not in self._signs:
+                    self._signs[signs] = self._ids([signs])[0]
+                known[piece] = ids + self._signs[signs]
             else:
                 others.append(piece)
         if others:

@@ -42,6 +42,27 @@ def test_word_by_word_ids_equal_whole_text_ids(name):
         assert list(np.frombuffer(encoder.encode(text), "<u4")) == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_signs_and_line_breaks_equal_whole_text_ids(name):
+    rng = random.Random(4)
+    signs = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+    encoder = WordEncoder(tokenizer_file(name))
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    for _ in range(3000):
+        words = (rng.choice(["Word", "été", "s", "ll", "Straße"]) + "".join(rng.choices(signs, k=rng.randrange(5))) for _ in range(4))
+        text = "".join(word + rng.choice(" \n") for word in words) + rng.choice(["", "end"])
+        assert list(np.frombuffer(encoder.encode(text), "<u4")) == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_plain_words_skip_the_splitting_of_the_tokenizer():
+    """Words with signs or after a line break are spelled directly; each sign run is encoded once."""
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    split = []
+    plain, encoder._ids = encoder._ids, lambda texts: split.extend(texts) or plain(texts)
+    encoder.encode("First (one)\nsecond?! third?! fourth")
+    assert sorted(split) == [" (one)", "?!"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_starts_no_threads(name):
     """A task has one core, so threads of the tokenizer would take time from other tasks."""
